@@ -115,14 +115,16 @@ def _delivery_fields() -> dict[str, Column]:
     }
 
 
-def deliveries_full(docs: DataFrame) -> DataFrame:
+def deliveries_full(docs: DataFrame, filled: DataFrame | None = None) -> DataFrame:
     """The 28-column full layout keyed by (file_id, delivery_seq).
 
-    Match numbers and cities are filled across files; over and ball count
-    six deliveries at a time through the whole match; extras are summed
-    from the map; the first wicket gives kind, player_out and fielders.
+    Match numbers and cities are filled across files (or taken from
+    ``filled``: file_name, match_number, city, e.g. a stored batch manifest);
+    over and ball count six deliveries at a time through the whole match;
+    extras are summed from the map; the first wicket gives kind, player_out
+    and fielders.
     """
-    filled = filled_headers(docs).select(
+    filled = (filled if filled is not None else filled_headers(docs)).select(
         "file_name", F.struct("match_number", "city").alias("fill"))
     rows = positioned(docs.join(filled, "file_name"), "doc", "fill")
     first = F.get(F.col("d.wickets"), 0)

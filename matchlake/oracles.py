@@ -2,14 +2,14 @@
 stored tables (each registered as a view under its table name).
 
 Each statement lives in a ``.sql`` file named after the query, beside the
-code that computes it (``plans/sql``, ``sources/sql``).
+code that computes it (``plans/sql``, ``sources/sql``, ``jobs/sql``).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("matchlake.plans", "matchlake.sources")
+_PACKAGES = ("matchlake.plans", "matchlake.sources", "matchlake.jobs")
 
 
 def reference_sql() -> dict[str, str]:

@@ -183,23 +183,12 @@ def csv_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.csv_file_census(tables.csv_lines(spark, data_dir))
 
 
-# Column types of the combined table: text throughout, season limited to 10
-# characters and every other column to 255.
-COMBINED_COLUMN_TYPES = {c: ("VARCHAR(10)" if c == "season" else "VARCHAR(255)")
-                         for c in FULL_LAYOUT}
-COMBINED_COLUMN_TYPES.update({"source_file": "STRING", "line_no": "INT"})
-
-
 def load_combined_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the combined table from all CSV lines: rejects are reported,
     the namespace is created if absent and the table dropped and recreated
-    with text columns."""
-    lines = tables.csv_lines(spark, data_dir)
-    accepted = csv_text.load_combined_data(lines)
-    root = fresh_dir(spark, "warehouse")
-    csv_text.combined_data_rejects(lines).write.parquet(f"{root}/combined_data_rejects")
-    name = writers.replace_table(spark, accepted, "matchlake", "combined_data", root,
-                                 COMBINED_COLUMN_TYPES)
+    with text columns (season limited to 10 characters)."""
+    from matchlake.jobs.refresh import reload_combined
+    name = reload_combined(spark, tables.csv_lines(spark, data_dir), fresh_dir(spark, "warehouse"))
     return spark.table(name)
 
 
@@ -293,3 +282,51 @@ def approx_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_run_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.approx_top_run_scorers(_rows(spark, data_dir))
+
+
+# -- incremental ingest --------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    from matchlake.jobs.ingest import IngestJob
+    job = IngestJob(spark, tables.landings(spark, data_dir), tables.ledger(spark, data_dir),
+                    fresh_dir(spark, f"ingest_{layout}"), layout=layout)
+    return job.run()
+
+
+def ingest_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest files not yet in the ledger into the full layout."""
+    return _ingest(spark, data_dir, "full")
+
+
+def ingest_new_matches_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest files not yet in the ledger into the basic layout."""
+    return _ingest(spark, data_dir, "basic")
+
+
+def ingest_new_matches_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest files not yet in the ledger into the reported layout."""
+    return _ingest(spark, data_dir, "reported")
+
+
+# -- season report table -----------------------------------------------------
+
+def season_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert corrected per-year figures into the season report (new snapshot)."""
+    from matchlake.jobs.season_report import upsert_season_report
+    figures = combined.season_year_figures_corrected(_rows(spark, data_dir))
+    return upsert_season_report(spark, figures, tables.season_report(spark, data_dir),
+                                fresh_dir(spark, "season_report"))
+
+
+def season_report_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season report without the duplicates repeated appends left (new snapshot)."""
+    from matchlake.jobs.season_report import dedupe_season_report
+    return dedupe_season_report(spark, tables.season_report(spark, data_dir),
+                                fresh_dir(spark, "season_report"))
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the combined table, then rebuild match, player, season reports."""
+    from matchlake.jobs.refresh import refresh_reports
+    return refresh_reports(spark, tables.csv_lines(spark, data_dir),
+                           tables.season_report(spark, data_dir), fresh_dir(spark, "refresh"))
