@@ -217,3 +217,62 @@ def approx_innings_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFram
         "match_type", F.col("innings").cast("long"),
         F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"))
+
+
+def innings_totals_by_document(docs: DataFrame) -> DataFrame:
+    """``innings_totals`` computed inside each document row (no grouping), so
+    it also runs as a stateless step of a stream."""
+    def one_innings(i):
+        dels = F.filter("flat", lambda x: x["innings_no"] == i)
+        kept = lambda x: F.size(F.filter(_dismissal_list(x["d"]), lambda w: ~F.coalesce(
+            w["kind"].isin(*NOT_OUT_KINDS), F.lit(False))))
+        return F.struct(
+            i.alias("innings_no"),
+            F.get(F.col("doc.innings"), i - 1)["team"].alias("team"),
+            F.size(dels).alias("deliveries"),
+            F.aggregate(dels, F.lit(0).cast("long"),
+                        lambda a, x: a + F.coalesce(x["d"]["runs"]["total"], F.lit(0))).alias("runs"),
+            F.aggregate(dels, F.lit(0).cast("long"), lambda a, x: a + kept(x)).alias("wickets"),
+            F.size(F.filter(dels, lambda x: ~F.coalesce(
+                F.map_contains_key(x["d"]["extras"], F.lit("wides"))
+                | F.map_contains_key(x["d"]["extras"], F.lit("noballs")), F.lit(False))))
+            .alias("legal_balls"),
+            F.aggregate(dels, F.lit(0).cast("long"), lambda a, x: a + F.coalesce(
+                F.aggregate(F.map_values(x["d"]["extras"]), F.lit(0),
+                            lambda s, v: s + F.coalesce(v, F.lit(0))), F.lit(0))).alias("extras"))
+
+    per = docs.select(F.col("file_id").cast("long").alias("file_id"), F.explode(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("doc.innings"), F.lit(1))), one_innings)).alias("t"))
+    return per.where(F.col("t.deliveries") > 0).select(
+        "file_id", F.col("t.innings_no").cast("int").alias("innings_no"), "t.team",
+        "t.runs", "t.wickets", F.col("t.deliveries").cast("long").alias("deliveries"),
+        F.col("t.legal_balls").cast("long").alias("legal_balls"), "t.extras")
+
+
+def _dismissal_list(d):
+    """A delivery's dismissals as an array (wickets, or its own kind key)."""
+    own = F.array(F.struct(d["kind"].alias("kind"), d["player_out"].alias("player_out"),
+                           F.array().cast("array<struct<name:string>>").alias("fielders")))
+    none = F.array().cast("array<struct<kind:string,player_out:string,"
+                          "fielders:array<struct<name:string>>>>")
+    return (F.when(F.size(F.coalesce(d["wickets"], F.array())) > 0, d["wickets"])
+            .when(d["kind"].isNotNull(), own).otherwise(none))
+
+
+def batter_runs_by_document(docs: DataFrame) -> DataFrame:
+    """Per document and batter: runs and balls faced (no wides), computed
+    inside the document row."""
+    names = F.array_distinct(F.transform("flat", lambda x: x["d"]["batter"]))
+
+    def one(b):
+        faced = F.filter("flat", lambda x: x["d"]["batter"] == b)
+        return F.struct(
+            b.alias("batter"),
+            F.aggregate(faced, F.lit(0).cast("long"),
+                        lambda a, x: a + F.coalesce(x["d"]["runs"]["batter"], F.lit(0))).alias("runs"),
+            F.size(F.filter(faced, lambda x: ~F.coalesce(
+                F.map_contains_key(x["d"]["extras"], F.lit("wides")), F.lit(False))))
+            .cast("long").alias("balls"))
+
+    return docs.select("file_name", F.explode(F.transform(names, one)).alias("b")).select(
+        "file_name", "b.batter", "b.runs", "b.balls")
