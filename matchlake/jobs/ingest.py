@@ -102,7 +102,8 @@ class IngestJob:
         headers = flatten.headers(usable).select(
             "file_name", "file_id", "match_number", "city")
         stamped = usable.select("file_name", "modified_at")
-        manifest = (fill_in_order(headers).join(stamped, "file_name")
+        width = landing.fill_width(self.landings)
+        manifest = (fill_in_order(headers, width=width).join(stamped, "file_name")
                     .select("file_name", "file_id", "modified_at", "match_number", "city"))
         bid = max(planned | committed, default=0) + 1
         quarantine = new.where(F.col("reason").isNotNull()).select("file_name", "modified_at",

@@ -11,6 +11,10 @@ levels. Headers are cut into buckets of consecutive file ids; each bucket is
 scanned by its own window task, reduced to one summary row (row count, last
 known value), the summaries are scanned in bucket order (one row per bucket,
 so tiny), and the carry-in is joined back to the bucket's rows.
+
+The bucket-level rows feed both the summary and the final join, so they are
+checkpointed once (to the session's checkpoint folder): the headers are
+computed a single time, however costly their source (parsing documents).
 """
 
 from __future__ import annotations
@@ -20,11 +24,19 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.session import shared_dir
+
 ROWS_PER_BUCKET = 2048
 
 
-def _bucket_width(headers: DataFrame, order_col: str) -> int:
-    stats = headers.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+def bucket_width(keys: DataFrame, order_col: str) -> int:
+    """Key-range width giving buckets of about ``ROWS_PER_BUCKET`` rows.
+
+    ``keys`` only needs ``order_col``; it may be a cheap superset of the rows
+    to fill (e.g. every landed name rather than every usable document),
+    which merely makes the buckets a little smaller.
+    """
+    stats = keys.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                         F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return 1
@@ -35,15 +47,17 @@ def _bucket_width(headers: DataFrame, order_col: str) -> int:
 
 def fill_in_order(headers: DataFrame, order_col: str = "file_id",
                   number_col: str = "match_number", text_col: str = "city",
-                  bucket_width: int | None = None) -> DataFrame:
+                  width: int | None = None) -> DataFrame:
     """Fill gaps of ``number_col`` (previous + 1) and ``text_col`` (previous
     value) in ascending ``order_col``; ``order_col`` must be unique.
 
     Adds ``<number_col>_filled`` and ``<text_col>_filled`` flags, true when the
     row lacked the value and a filled value was set; the value columns are
-    replaced by their filled versions.
+    replaced by their filled versions. ``width`` is the bucket key range
+    (see ``bucket_width``); without it the headers themselves are measured,
+    which costs one extra pass over them.
     """
-    width = bucket_width or _bucket_width(headers, order_col)
+    width = width or bucket_width(headers, order_col)
     num, txt = F.col(number_col), F.col(text_col)
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,6 +67,8 @@ def fill_in_order(headers: DataFrame, order_col: str = "file_id",
              .withColumn("_r", F.row_number().over(in_bucket))
              .withColumn("_num_base", F.last(num - F.col("_r"), ignorenulls=True).over(upto_row))
              .withColumn("_txt_last", F.last(txt, ignorenulls=True).over(upto_row)))
+    shared_dir(headers.sparkSession)
+    local = local.checkpoint(eager=True)
 
     summary = (local.groupBy("_bucket")
                .agg(F.count(F.lit(1)).alias("_n"),

@@ -43,14 +43,15 @@ def headers(docs: DataFrame) -> DataFrame:
     )
 
 
-def filled_headers(docs: DataFrame) -> DataFrame:
-    """Headers with match number and city filled in ascending file id."""
-    return fill_in_order(headers(docs))
+def filled_headers(docs: DataFrame, width: int | None = None) -> DataFrame:
+    """Headers with match number and city filled in ascending file id
+    (``width``: the fill's bucket key range, see ``fill.bucket_width``)."""
+    return fill_in_order(headers(docs), width=width)
 
 
-def match_headers(docs: DataFrame) -> DataFrame:
+def match_headers(docs: DataFrame, width: int | None = None) -> DataFrame:
     """Typed header row per file, with gaps filled and flagged."""
-    return filled_headers(docs).select(
+    return filled_headers(docs, width).select(
         "file_id", "match_number", "match_number_filled", "season", "city",
         "city_filled", "venue", "gender", "match_type", "teams", "toss_winner",
         "toss_decision", "umpires", "winner", "result", "player_of_match",
@@ -59,10 +60,19 @@ def match_headers(docs: DataFrame) -> DataFrame:
 
 def positioned(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per delivery: file_id, delivery_seq, innings_no, team, over_no,
-    ball_no and the delivery struct ``d``, plus the ``keep`` columns."""
+    ball_no and the delivery struct ``d``, plus the ``keep`` columns.
+
+    Every generated row repeats the kept columns, so a kept ``doc`` is cut
+    down to its ``info`` header first: repeating the whole document (all of
+    its innings) on each of its deliveries would make a long match cost
+    quadratic memory.
+    """
+    kept = [F.struct(F.col("doc.info").alias("info")).alias("doc") if k == "doc" else F.col(k)
+            for k in keep]
+    names = list(keep)
     return (docs
-            .select("file_id", *keep, F.posexplode("flat").alias("pos", "x"))
-            .select("file_id", *keep,
+            .select("file_id", *kept, F.posexplode("flat").alias("pos", "x"))
+            .select("file_id", *names,
                     (F.col("pos") + 1).alias("delivery_seq"),
                     "x.innings_no", "x.team", "x.over_no", "x.ball_no", "x.d"))
 
@@ -115,7 +125,8 @@ def _delivery_fields() -> dict[str, Column]:
     }
 
 
-def deliveries_full(docs: DataFrame, filled: DataFrame | None = None) -> DataFrame:
+def deliveries_full(docs: DataFrame, filled: DataFrame | None = None,
+                    width: int | None = None) -> DataFrame:
     """The 28-column full layout keyed by (file_id, delivery_seq).
 
     Match numbers and cities are filled across files (or taken from
@@ -124,7 +135,7 @@ def deliveries_full(docs: DataFrame, filled: DataFrame | None = None) -> DataFra
     extras are summed from the map; the first wicket gives kind, player_out
     and fielders.
     """
-    filled = (filled if filled is not None else filled_headers(docs)).select(
+    filled = (filled if filled is not None else filled_headers(docs, width)).select(
         "file_name", F.struct("match_number", "city").alias("fill"))
     rows = positioned(docs.join(filled, "file_name"), "doc", "fill")
     first = F.get(F.col("d.wickets"), 0)

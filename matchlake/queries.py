@@ -42,7 +42,8 @@ def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-column full delivery layout of every usable file."""
-    return flatten.deliveries_full(_docs(spark, data_dir))
+    lands = tables.landings(spark, data_dir)
+    return flatten.deliveries_full(landing.usable_documents(lands), width=landing.fill_width(lands))
 
 
 def deliveries_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def deliveries_reported(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, gap-filled header row per usable file."""
-    return flatten.match_headers(_docs(spark, data_dir))
+    lands = tables.landings(spark, data_dir)
+    return flatten.match_headers(landing.usable_documents(lands), landing.fill_width(lands))
 
 
 def delivery_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import ascii_number
+from matchlake.operators.fill import bucket_width
 from matchlake.schemas import MATCH_DOCUMENT
 
 REASONS = ("bad_name", "bad_json", "no_deliveries", "bad_delivery")
@@ -41,6 +42,12 @@ def file_id(name: str = "file_name") -> Column:
     return ascii_number(file_stem(name), dtype="bigint")
 
 
+def fill_width(landings: DataFrame) -> int:
+    """Bucket width for filling headers in file-id order, measured on the
+    landed names alone (a scan of one narrow column, no parsing)."""
+    return bucket_width(landings.select(file_id("file_name").alias("file_id")), "file_id")
+
+
 def chosen_versions(landings: DataFrame) -> DataFrame:
     """One row per file name: the version that counts, plus landing counts.
 
