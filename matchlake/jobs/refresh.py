@@ -27,6 +27,20 @@ def reload_combined(spark: SparkSession, lines: DataFrame, root: str,
                                  "combined_data", root, COMBINED_COLUMN_TYPES)
 
 
+def replace_combined_jdbc(lines: DataFrame, url: str, table: str = "combined_data",
+                          properties: dict | None = None, writers_cap: int = 8) -> DataFrame:
+    """Full reload of the combined table into an external relational
+    database: the accepted lines of the full layout, every column text with
+    the stored widths (season 10 characters, the rest 255). The table is
+    dropped and recreated; at most ``writers_cap`` tasks write at once, each
+    in batched inserts. Returns the rows written."""
+    rows = csv_text.load_combined_data(lines).drop("line_no")
+    types = {c: t for c, t in COMBINED_COLUMN_TYPES.items() if c in rows.columns}
+    types["source_file"] = "VARCHAR(255)"
+    writers.write_jdbc(rows, url, table, properties or {}, types, partitions=writers_cap)
+    return rows
+
+
 def refresh_reports(spark: SparkSession, lines: DataFrame, season_report: DataFrame,
                     root: str) -> DataFrame:
     """Run the whole refresh; returns one row per step with the rows it wrote."""

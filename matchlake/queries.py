@@ -194,6 +194,16 @@ def load_combined_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def combined_data_to_jdbc(spark: SparkSession, data_dir: str, url: str,
+                          table: str = "combined_data",
+                          properties: dict | None = None) -> DataFrame:
+    """Replace the combined delivery table in an external database reached
+    through ``url`` (its JDBC driver must be on the classpath), all columns
+    text with the stored widths. Returns the rows written."""
+    from matchlake.jobs.refresh import replace_combined_jdbc
+    return replace_combined_jdbc(tables.csv_lines(spark, data_dir), url, table, properties)
+
+
 # -- combined delivery table -------------------------------------------------
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
