@@ -92,13 +92,25 @@ def combined_data_rejects(lines: DataFrame) -> DataFrame:
 def combined_by_name(lines: DataFrame) -> DataFrame:
     """Lines of every layout combined by column name (NULL where a file
     lacks a column); lines whose width differs from their header's are left
-    out."""
-    p = parsed_lines(lines).where(F.col("header").isNotNull()
-                                  & (F.size("fields") == F.size("header")))
+    out.
+
+    Where each column sits is worked out once per file, on the narrow
+    header side; each data line then only indexes its fields.
+    """
+    headers = (lines.where(F.col("line_no") == 1)
+               .select("file_name", split_fields("line").alias("header"))
+               .select("file_name",
+                       _layout_name(F.col("header")).alias("layout"),
+                       F.size("header").alias("width"),
+                       F.struct(*[(F.array_position(F.col("header"), F.lit(c)) - 1).cast("int")
+                                  .alias(c) for c in FULL_LAYOUT]).alias("at")))
+    data = (lines.where(F.col("line_no") > 1)
+            .select("file_name", "line_no", split_fields("line").alias("fields")))
+    p = data.join(headers, "file_name").where(F.size("fields") == F.col("width"))
 
     def pick(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))).alias(name)
+        at = F.col(f"at.{name}")
+        return F.when(at >= 0, F.get(F.col("fields"), at)).alias(name)
 
     return p.select(F.col("file_name").alias("source_file"), "line_no", "layout",
                     *[pick(c) for c in FULL_LAYOUT])

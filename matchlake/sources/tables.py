@@ -30,9 +30,23 @@ def delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_rows")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has
+    cores, for CPU-heavy row-local work (text splitting) that comes before
+    any shuffle. A large input already scans as many splits and is returned
+    as it is; only a small one (e.g. a single Parquet row group) is
+    redistributed, which is cheap exactly because it is small."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines of per-match CSV exports: file_name, line_no, line."""
-    return read_table(spark, data_dir, "csv_lines")
+    """Raw lines of per-match CSV exports: file_name, line_no, line; spread
+    over the cluster's cores (see ``spread``) because every job splits each
+    line into fields first."""
+    return spread(read_table(spark, data_dir, "csv_lines"))
 
 
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
