@@ -42,24 +42,28 @@ def innings_totals(docs: DataFrame) -> DataFrame:
 def batting_scorecard(docs: DataFrame) -> DataFrame:
     """Batting card of every innings: runs, balls, boundaries, how out."""
     ev = delivery_events(docs)
-    faced = ev.select(
-        "file_name", "file_id", "innings_no", F.col("batter").alias("player"),
-        F.col("runs_batter").alias("rb"), (~F.col("has_wides")).alias("counts_ball"),
-        F.lit(None).cast("struct<seq:int,no:int>").alias("out_at"),
-        F.lit(None).cast("struct<kind:string,fielders:array<string>>").alias("out"))
-    outs = (ev.select("file_name", "file_id", "innings_no", "delivery_seq",
-                      F.posexplode("dis").alias("pos", "w"))
-            .where(F.col("w.player_out").isNotNull())
-            .select("file_name", "file_id", "innings_no", F.col("w.player_out").alias("player"),
-                    F.lit(None).cast("int").alias("rb"), F.lit(None).cast("boolean")
-                    .alias("counts_ball"),
-                    F.struct(F.col("delivery_seq").alias("seq"),
-                             (F.col("pos") + 1).cast("int").alias("no")).alias("out_at"),
-                    F.struct(F.col("w.kind").alias("kind"),
-                             F.coalesce(F.transform("w.fielders", lambda f: f["name"]),
-                                        F.array().cast("array<string>")).alias("fielders"))
-                    .alias("out")))
-    both = faced.unionByName(outs)
+    # Each delivery gives one entry for the ball faced and one per player
+    # dismissed on it, exploded in a single pass over the deliveries.
+    entry_type = ("struct<player:string,rb:int,counts_ball:boolean,"
+                  "out_at:struct<seq:int,no:int>,"
+                  "out:struct<kind:string,fielders:array<string>>>")
+    faced = F.struct(F.col("batter").alias("player"), F.col("runs_batter").alias("rb"),
+                     (~F.col("has_wides")).alias("counts_ball"),
+                     F.lit(None).cast("struct<seq:int,no:int>").alias("out_at"),
+                     F.lit(None).cast("struct<kind:string,fielders:array<string>>").alias("out"))
+    outs = F.filter(F.transform("dis", lambda w, i: F.struct(
+        w["player_out"].alias("player"), F.lit(None).cast("int").alias("rb"),
+        F.lit(None).cast("boolean").alias("counts_ball"),
+        F.struct(F.col("delivery_seq").alias("seq"), (i + 1).cast("int").alias("no"))
+        .alias("out_at"),
+        F.struct(w["kind"].alias("kind"),
+                 F.coalesce(F.transform(w["fielders"], lambda f: f["name"]),
+                            F.array().cast("array<string>")).alias("fielders")).alias("out"))),
+        lambda e: e["player"].isNotNull())
+    both = (ev.select("file_name", "file_id", "innings_no",
+                      F.explode(F.concat(F.array(faced).cast(f"array<{entry_type}>"),
+                                         outs.cast(f"array<{entry_type}>"))).alias("e"))
+            .select("file_name", "file_id", "innings_no", "e.*"))
     card = both.groupBy("file_name", "file_id", "innings_no", "player").agg(
         F.sum("rb").alias("runs"),
         F.count_if(F.col("counts_ball")).alias("balls"),
