@@ -116,3 +116,91 @@ def test_head_to_head(spark, case):
     rows = [(k[0], k[1], *r) for k, r in h.items()]
     _cmp(queries.head_to_head(spark, d), rows,
          ["team_a", "team_b", "matches", "team_a_wins", "team_b_wins", "no_winner"])
+
+
+def _season(doc):
+    return bf.s(bf.g(doc, "info", "season"))
+
+
+def test_team_season_results(spark, case):
+    d, usable = case
+    t = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for _, _, doc in usable:
+        winner = bf.g(doc, "info", "outcome", "winner")
+        result = bf.g(doc, "info", "outcome", "result")
+        for team in {x for x in (bf.g(doc, "info", "teams") or []) if x is not None}:
+            r = t[(_season(doc), team)]
+            r[0] += 1
+            if winner is not None:
+                r[1 if winner == team else 2] += 1
+            elif result == "tie":
+                r[3] += 1
+            else:
+                r[4] += 1
+    rows = [(k[0], k[1], *r) for k, r in t.items()]
+    _cmp(queries.team_season_results(spark, d), rows,
+         ["season", "team", "played", "won", "lost", "tied", "no_decision"])
+
+
+def _named_counts(usable, path):
+    per = defaultdict(lambda: [0, set(), 0, set()])
+    for _, _, doc in usable:
+        names = {x for x in (bf.g(doc, *path) or []) if x is not None}
+        for n in names:
+            r = per[n]
+            r[0] += 1
+            r[1].add(_season(doc))
+            r[2] += len(names) > 1
+            r[3] |= names - {n}
+    return per
+
+
+def test_player_of_match_awards(spark, case):
+    d, usable = case
+    per = _named_counts(usable, ("info", "player_of_match"))
+    rows = [(n, r[0], len({s for s in r[1] if s is not None}), r[2]) for n, r in per.items()]
+    _cmp(queries.player_of_match_awards(spark, d), rows, ["player", "awards", "seasons", "shared"])
+
+
+def test_umpire_appearances(spark, case):
+    d, usable = case
+    per = _named_counts(usable, ("info", "officials", "umpires"))
+    rows = [(n, r[0], len({s for s in r[1] if s is not None}), len(r[3])) for n, r in per.items()]
+    _cmp(queries.umpire_appearances(spark, d), rows,
+         ["umpire", "matches", "seasons", "colleagues"])
+
+
+def test_fielder_dismissals(spark, case):
+    d, usable = case
+    per = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for _, fid, doc in usable:
+        for *_, dl in bf.positioned(doc):
+            for kind, _, fielders in bf.dismissals(dl):
+                for f in {x for x in fielders if x is not None}:
+                    r = per[f]
+                    r[0] += kind == "caught"
+                    r[1] += kind == "run out"
+                    r[2] += kind == "stumped"
+                    r[3] += 1
+                    r[4].add(fid)
+    rows = [(f, r[0], r[1], r[2], r[3], len(r[4])) for f, r in per.items()]
+    _cmp(queries.fielder_dismissals(spark, d), rows,
+         ["fielder", "catches", "run_outs", "stumpings", "dismissals", "matches"])
+
+
+def test_over_by_over_runs(spark, case):
+    d, usable = case
+    overs = {}
+    for _, fid, doc in usable:
+        for seq, inn, _, ov, _, dl in bf.positioned(doc):
+            r = overs.setdefault((fid, inn, ov), [dl["bowler"], 0, 0, 0])
+            r[1] += dl["runs"]["total"]
+            r[2] += len(bf.dismissals(dl))
+            r[3] += 1
+    rows, running = [], defaultdict(int)
+    for (fid, inn, ov), r in sorted(overs.items()):
+        running[(fid, inn)] += r[1]
+        rows.append((fid, inn, ov, r[0], r[1], r[2], r[3], running[(fid, inn)]))
+    _cmp(queries.over_by_over_runs(spark, d), rows,
+         ["file_id", "innings_no", "over_no", "bowler", "runs", "wickets", "deliveries",
+          "cumulative_runs"])
