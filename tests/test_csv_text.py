@@ -109,3 +109,26 @@ def test_split_fields_quoting(spark):
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     got = [r[0] for r in df.select(csv_text.split_fields("line")).collect()]
     assert got == [_fields(t) for t in texts]
+
+
+def test_csv_file_census(lines):
+    rows = _files()
+    accepted, rejected, by_name = _expected(rows)
+    headers = {f: _fields(t) for f, n, t in rows if n == 1}
+    layouts = {tuple(FULL_LAYOUT): "full", tuple(REPORTED_LAYOUT): "reported",
+               tuple(BASIC_LAYOUT): "basic"}
+    census = []
+    for f in sorted({r[0] for r in rows}):
+        hdr = headers.get(f)
+        seasons = None
+        if hdr is not None and "season" in hdr:
+            seasons = by_name[by_name.source_file == f].season.nunique()
+        census.append((f, layouts.get(tuple(hdr or ()), "other"),
+                       sum(1 for r in rows if r[0] == f and r[1] > 1),
+                       int((accepted.source_file == f).sum()),
+                       int(((rejected.file_name == f) & (rejected.reason == "width")).sum()),
+                       int(((rejected.file_name == f) & (rejected.reason == "too_long")).sum()),
+                       seasons))
+    ref = pd.DataFrame(census, columns=["file_name", "layout", "data_lines", "accepted",
+                                        "rejected_width", "rejected_long", "seasons"])
+    assert diff(csv_text.csv_file_census(lines).toPandas(), ref) == []

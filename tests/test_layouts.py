@@ -90,3 +90,29 @@ def test_export_round_trip(spark, case):
     assert back.columns == as_text.columns
     assert back.exceptAll(as_text).count() == 0
     assert as_text.exceptAll(back).count() == 0
+
+
+KNOWN_EXTRAS = {"wides", "noballs", "legbyes", "byes", "penalty"}
+
+
+def test_delivery_anomalies(spark, case):
+    d, usable = case
+    rows = []
+    for _, fid, doc in usable:
+        for seq, *_, dl in bf.positioned(doc):
+            extras = bf.extras_of(dl)
+            summed = sum(v or 0 for v in extras.values())
+            wk = bf.g(dl, "wickets")
+            found = {
+                "extras_mismatch": bf.i(bf.g(dl, "runs", "extras")) is not None
+                and bf.i(bf.g(dl, "runs", "extras")) != summed,
+                "total_mismatch": dl["runs"]["total"] != dl["runs"]["batter"] + summed,
+                "multiple_wickets": isinstance(wk, list) and len(wk) > 1,
+                "empty_wickets": isinstance(wk, list) and len(wk) == 0,
+                "delivery_level_wicket": bf.g(dl, "kind") is not None
+                or bf.g(dl, "player_out") is not None,
+                "unknown_extra": any(k not in KNOWN_EXTRAS for k in extras),
+            }
+            rows += [(fid, seq, a) for a, hit in found.items() if hit]
+    ref = pd.DataFrame(rows, columns=["file_id", "delivery_seq", "anomaly"])
+    _cmp(queries.delivery_anomalies(spark, d).select("file_id", "delivery_seq", "anomaly"), ref)
