@@ -79,6 +79,31 @@ def batting_scorecard(docs: DataFrame) -> DataFrame:
         .alias("fielders"))
 
 
+def batter_milestones(docs: DataFrame) -> DataFrame:
+    """Per season and batter: innings, not-outs, runs, highest score, fifties
+    (50-99) and hundreds (100 or more), from the batting cards.
+
+    An innings is a batting-card row (the player faced a ball or was out).
+    Cards are one row per player and innings, so the season is attached with
+    a join to one narrow row per match, and the final aggregate combines
+    map-side before its shuffle.
+    """
+    card = batting_scorecard(docs)
+    seasons = docs.select(F.col("file_id").cast("long").alias("file_id"),
+                          F.col("doc.info.season").alias("season"))
+    return (card.join(seasons, "file_id")
+            .groupBy("season", F.col("player").alias("batter"))
+            .agg(F.count(F.lit(1)).alias("innings"),
+                 F.count_if(F.col("how_out").isNull()).alias("not_outs"),
+                 F.sum("runs").alias("runs"),
+                 F.max("runs").alias("highest"),
+                 F.count_if((F.col("runs") >= 50) & (F.col("runs") < 100)).alias("fifties"),
+                 F.count_if(F.col("runs") >= 100).alias("hundreds"))
+            .select("season", "batter",
+                    *[F.col(c).cast("long").alias(c) for c in
+                      ["innings", "not_outs", "runs", "highest", "fifties", "hundreds"]]))
+
+
 def bowling_figures(docs: DataFrame) -> DataFrame:
     """Bowling figures per bowler and innings, with maidens."""
     ev = delivery_events(docs).withColumn(

@@ -80,6 +80,11 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.batting_scorecard(_docs(spark, data_dir))
 
 
+def batter_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and batter: innings, not-outs, runs, best, fifties, hundreds."""
+    return scorecards.batter_milestones(_docs(spark, data_dir))
+
+
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.bowling_figures(_docs(spark, data_dir))
 

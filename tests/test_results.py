@@ -204,3 +204,24 @@ def test_over_by_over_runs(spark, case):
     _cmp(queries.over_by_over_runs(spark, d), rows,
          ["file_id", "innings_no", "over_no", "bowler", "runs", "wickets", "deliveries",
           "cumulative_runs"])
+
+
+def test_batter_milestones(spark, case):
+    d, usable = case
+    cards = {}
+    seasons = {fid: _season(doc) for _, fid, doc in usable}
+    for _, fid, doc in usable:
+        for seq, inn, _, _, _, dl in bf.positioned(doc):
+            c = cards.setdefault((fid, inn, dl["batter"]), [0, False])
+            c[0] += dl["runs"]["batter"]
+            for _, out, _ in bf.dismissals(dl):
+                if out is not None:
+                    cards.setdefault((fid, inn, out), [0, False])[1] = True
+    per = defaultdict(list)
+    for (fid, _, p), (runs, out) in cards.items():
+        per[(seasons[fid], p)].append((runs, out))
+    rows = [(s, p, len(v), sum(not o for _, o in v), sum(r for r, _ in v), max(r for r, _ in v),
+             sum(50 <= r < 100 for r, _ in v), sum(r >= 100 for r, _ in v))
+            for (s, p), v in per.items()]
+    _cmp(queries.batter_milestones(spark, d), rows,
+         ["season", "batter", "innings", "not_outs", "runs", "highest", "fifties", "hundreds"])
