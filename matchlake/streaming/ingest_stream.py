@@ -32,7 +32,7 @@ from matchlake.jobs.ingest import process_time
 from matchlake.operators import flatten
 from matchlake.plans import results, scorecards
 from matchlake.schemas import LANDING
-from matchlake.sources import landing, ledger, writers
+from matchlake.sources import files, landing, ledger, writers
 
 # Files are considered whatever their age: landings can carry modification
 # times from long ago (late arrivals).
@@ -56,11 +56,7 @@ def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("value").alias("content"))
+    return files.landing_rows(reader.load(folder))
 
 
 def ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
