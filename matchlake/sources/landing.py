@@ -108,10 +108,16 @@ def parse_and_classify(versions: DataFrame) -> DataFrame:
     Names not ending in '.json' and zero-byte files are dropped: they are
     neither usable nor rejected.
     """
+    # The parsed document and its positioned deliveries are produced as the
+    # output of one-row generators. A later filter on them (usable or not)
+    # then stays above the generator, instead of being pushed down with the
+    # parse and the flattening inlined into it, which would run both again
+    # for every condition that mentions them.
     parsed = (versions
               .where(is_match_file("file_name") & (F.col("content") != ""))
               .withColumn("file_id", file_id("file_name"))
-              .withColumn("doc", F.from_json("content", _PARSE_SCHEMA, _PARSE_OPTIONS)))
+              .select("*", F.inline(F.array(F.struct(
+                  F.from_json("content", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("doc"))))))
     # A clean parse proves the text is one JSON object; only texts the
     # schema-driven parse complained about are checked again.
     is_object = F.when(F.col("doc._corrupt").isNull() & F.col("doc").isNotNull(), F.lit(True)) \
@@ -124,7 +130,7 @@ def parse_and_classify(versions: DataFrame) -> DataFrame:
         | x["d"]["non_striker"].isNull() | x["d"]["runs"]["batter"].isNull()
         | x["d"]["runs"]["total"].isNull()))
     return (parsed
-            .withColumn("flat", flat)
+            .select("*", F.inline(F.array(F.struct(flat.alias("flat")))))
             .withColumn("n_deliveries", F.size("flat"))
             .withColumn("reason",
                         F.when(F.col("file_id").isNull(), F.lit("bad_name"))
