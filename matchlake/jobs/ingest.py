@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import flatten
 from matchlake.operators.fill import fill_in_order
 from matchlake.schemas import LEDGER
-from matchlake.session import shared_dir
+from matchlake.session import checkpointed
 from matchlake.sources import landing, ledger, writers
 
 LAYOUTS = ("full", "basic", "reported")
@@ -97,15 +97,13 @@ class IngestJob:
             bid = open_batches[0]
             manifest = self._read("manifest").where(F.col("batch") == bid).drop("batch")
             return Batch(bid, manifest, manifest.count())
-        shared_dir(self.spark)
         versions = landing.parse_and_classify(landing.chosen_versions(self.landings))
         # One narrow row per new file, parsed once and checkpointed: the
         # quarantine, the fill and the manifest all read it.
-        new = (ledger.unprocessed(versions, self.ledger())
+        new = checkpointed(ledger.unprocessed(versions, self.ledger())
                .select("file_name", "file_id", "modified_at", "reason",
                        F.col("doc.info.event.match_number").alias("match_number"),
-                       F.col("doc.info.city").alias("city"))
-               .checkpoint(eager=True))
+                       F.col("doc.info.city").alias("city")))
         usable = new.where(F.col("reason").isNull())
         width = landing.fill_width(self.landings)
         manifest = (fill_in_order(usable.drop("reason"), width=width)

@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.session import shared_dir
+from matchlake.session import checkpointed
 
 ROWS_PER_BUCKET = 2048
 
@@ -67,8 +67,7 @@ def fill_in_order(headers: DataFrame, order_col: str = "file_id",
              .withColumn("_r", F.row_number().over(in_bucket))
              .withColumn("_num_base", F.last(num - F.col("_r"), ignorenulls=True).over(upto_row))
              .withColumn("_txt_last", F.last(txt, ignorenulls=True).over(upto_row)))
-    shared_dir(headers.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = checkpointed(local)
 
     summary = (local.groupBy("_bucket")
                .agg(F.count(F.lit(1)).alias("_n"),

@@ -32,6 +32,7 @@ from matchlake.operators.leaders import (
     top_k_by_group,
     with_surrogate_ids,
 )
+from matchlake.session import checkpointed
 
 # The trace is cut to 255 characters. A token is at least two characters
 # ('.' and ':') plus one separator, so the first 86 tokens in order always
@@ -208,9 +209,10 @@ def match_summary_corrected(rows: DataFrame) -> DataFrame:
 def player_stats_corrected(rows: DataFrame) -> DataFrame:
     """Per-player match counts, bowler-credited wickets, per-match averages
     and leaders, one row per batter and one per bowler."""
-    r = unique_rows(rows).select("source_file", "batter", "bowler",
-                                 _num("runs_batter").alias("rb"),
-                                 credited_dismissal().alias("cd"))
+    # Read by four aggregates (two reports, two leaders): deduplicated once.
+    r = checkpointed(unique_rows(rows).select("source_file", "batter", "bowler",
+                                              _num("runs_batter").alias("rb"),
+                                              credited_dismissal().alias("cd")))
     bat = r.groupBy("batter").agg(F.count_distinct("source_file").alias("m"),
                                   F.sum("rb").alias("runs"))
     bowl = r.groupBy("bowler").agg(F.count_distinct("source_file").alias("m"),
@@ -265,12 +267,15 @@ def _season_figures_corrected(r: DataFrame, group: str) -> DataFrame:
 
 
 def _prepare_corrected(rows: DataFrame) -> DataFrame:
-    return unique_rows(rows).select(
+    """Distinct rows cut to the columns the corrected figures use. Several
+    aggregates read the result, so it is deduplicated (one shuffle of the
+    full rows) and checkpointed once."""
+    return checkpointed(unique_rows(rows).select(
         "source_file", "season", "venue", "winner", "batter", "bowler",
         _num("runs_total").alias("rt"), _num("runs_batter").alias("rb"),
         is_dismissal("player_out").alias("dis"),
         credited_dismissal().alias("cd"),
-        F.array_contains(F.split("teams", ",", -1), F.col("winner")).alias("winner_is_team"))
+        F.array_contains(F.split("teams", ",", -1), F.col("winner")).alias("winner_is_team")))
 
 
 def season_summary_corrected(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and CSV parsing that does not prune columns (so that a line with
@@ -66,3 +66,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, for
+    a result that several branches of a plan read: each branch then scans
+    the stored rows instead of recomputing (and reshuffling) them, and a
+    lost executor costs a re-read, not a recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
