@@ -160,11 +160,12 @@ def file_versions(landings: DataFrame) -> DataFrame:
     """Repeated landings per file name: landings, distinct versions (texts
     told apart by their SHA-256 digest), and the version that counts.
 
-    The landings are hash-partitioned by name once; both aggregation levels
-    (per version, then per name) run inside that partitioning.
+    Both levels (per version, then per name) are ordinary aggregates, so each
+    combines map-side before its shuffle: a name landed very many times
+    (even a third of all rows) reaches the shuffle as one row per version and
+    input split, never as all of its landings in one task.
     """
     per_version = (landings
-                   .repartition("file_name")
                    .groupBy("file_name", F.sha2("content", 256).alias("digest"))
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.max(F.struct("modified_at", "content", "size_bytes")).alias("v"),
