@@ -116,3 +116,32 @@ def test_delivery_anomalies(spark, case):
             rows += [(fid, seq, a) for a, hit in found.items() if hit]
     ref = pd.DataFrame(rows, columns=["file_id", "delivery_seq", "anomaly"])
     _cmp(queries.delivery_anomalies(spark, d).select("file_id", "delivery_seq", "anomaly"), ref)
+
+
+def test_delivery_facts(spark, case):
+    d, usable = case
+    rows = []
+    for _, fid, doc in usable:
+        for seq, inn, team, ov, ball, dl in bf.positioned(doc):
+            extras = bf.extras_of(dl)
+            dis = bf.dismissals(dl)
+            first = dis[0] if dis else (None, None, [])
+            rows.append((fid, seq, inn, team, ov, ball, dl["batter"], dl["bowler"],
+                         dl["non_striker"], dl["runs"]["batter"], dl["runs"]["total"], extras,
+                         sum(v or 0 for v in extras.values()), bf.i(bf.g(dl, "runs", "extras")),
+                         len(dis), first[0], first[1], first[2]))
+    ref = pd.DataFrame(rows, columns=[
+        "file_id", "delivery_seq", "innings_no", "team", "over_no", "ball_no", "batter", "bowler",
+        "non_striker", "runs_batter", "runs_total", "extras", "extras_sum", "extras_reported",
+        "wicket_count", "kind", "player_out", "fielders"])
+    _cmp(queries.delivery_facts(spark, d), ref)
+
+
+def test_match_deliveries_lookup(spark, data_root):
+    from compare import duckdb_result
+    d = f"{data_root}/odd"
+    got = queries.match_deliveries_lookup(spark, d)
+    first = duckdb_result(d, "SELECT min(source_file) AS f FROM delivery_rows").f[0]
+    ref = duckdb_result(d, f"SELECT * FROM delivery_rows WHERE source_file = '{first}'")
+    assert diff(got.toPandas(), ref) == []
+    assert queries.match_deliveries_lookup(spark, d, "no such file.csv").count() == 0
