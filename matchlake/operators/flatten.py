@@ -259,8 +259,9 @@ __all__ = [
 ]
 
 
-def delivery_events(docs: DataFrame) -> DataFrame:
-    """Narrow per-delivery rows for scorecards, keyed by file name first.
+def delivery_events(docs: DataFrame, *keep: str) -> DataFrame:
+    """Narrow per-delivery rows for scorecards, keyed by file name first
+    (``keep``: further per-document columns of ``docs`` to carry along).
 
     Grouping and windows keyed by (file_name, ...) reuse the partitioning
     the documents already have after version choice, so per-match figures
@@ -272,9 +273,9 @@ def delivery_events(docs: DataFrame) -> DataFrame:
     extras = F.col("d.extras")
     has_w = F.coalesce(F.map_contains_key(extras, F.lit("wides")), F.lit(False))
     has_nb = F.coalesce(F.map_contains_key(extras, F.lit("noballs")), F.lit(False))
-    return (positioned(docs, "file_name")
+    return (positioned(docs, "file_name", *keep)
             .withColumn("dis", _dismissals())
-            .select("file_name",
+            .select("file_name", *keep,
                     F.col("file_id").cast("long").alias("file_id"),
                     F.col("delivery_seq").cast("int").alias("delivery_seq"),
                     F.col("innings_no").cast("int").alias("innings_no"),

@@ -23,25 +23,27 @@ def _count_dismissals(exclude_kinds: list[str]):
                                                         F.lit(False))))
 
 
-def innings_totals(docs: DataFrame) -> DataFrame:
-    """Score of every innings: runs, wickets, deliveries, legal balls, extras."""
-    ev = delivery_events(docs)
-    return (ev.groupBy("file_name", "file_id", "innings_no")
+def innings_totals(docs: DataFrame, *keep: str) -> DataFrame:
+    """Score of every innings: runs, wickets, deliveries, legal balls, extras
+    (``keep``: per-document columns of ``docs`` carried into each row)."""
+    ev = delivery_events(docs, *keep)
+    return (ev.groupBy("file_name", "file_id", "innings_no", *keep)
             .agg(F.first("team").alias("team"),
                  F.sum("runs_total").alias("runs"),
                  F.sum(_count_dismissals(NOT_OUT_KINDS)).alias("wickets"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.count_if("legal").alias("legal_balls"),
                  F.sum("extras_sum").alias("extras"))
-            .select("file_id", "innings_no", "team",
+            .select("file_id", "innings_no", *keep, "team",
                     F.col("runs").cast("long"), F.col("wickets").cast("long"),
                     F.col("deliveries").cast("long"), F.col("legal_balls").cast("long"),
                     F.col("extras").cast("long")))
 
 
-def batting_scorecard(docs: DataFrame) -> DataFrame:
-    """Batting card of every innings: runs, balls, boundaries, how out."""
-    ev = delivery_events(docs)
+def batting_scorecard(docs: DataFrame, *keep: str) -> DataFrame:
+    """Batting card of every innings: runs, balls, boundaries, how out
+    (``keep``: per-document columns of ``docs`` carried into each row)."""
+    ev = delivery_events(docs, *keep)
     # Each delivery gives one entry for the ball faced and one per player
     # dismissed on it, exploded in a single pass over the deliveries.
     entry_type = ("struct<player:string,rb:int,counts_ball:boolean,"
@@ -60,18 +62,18 @@ def batting_scorecard(docs: DataFrame) -> DataFrame:
                  F.coalesce(F.transform(w["fielders"], lambda f: f["name"]),
                             F.array().cast("array<string>")).alias("fielders")).alias("out"))),
         lambda e: e["player"].isNotNull())
-    both = (ev.select("file_name", "file_id", "innings_no",
+    both = (ev.select("file_name", "file_id", "innings_no", *keep,
                       F.explode(F.concat(F.array(faced).cast(f"array<{entry_type}>"),
                                          outs.cast(f"array<{entry_type}>"))).alias("e"))
-            .select("file_name", "file_id", "innings_no", "e.*"))
-    card = both.groupBy("file_name", "file_id", "innings_no", "player").agg(
+            .select("file_name", "file_id", "innings_no", *keep, "e.*"))
+    card = both.groupBy("file_name", "file_id", "innings_no", *keep, "player").agg(
         F.sum("rb").alias("runs"),
         F.count_if(F.col("counts_ball")).alias("balls"),
         F.count_if(F.col("rb") == 4).alias("fours"),
         F.count_if(F.col("rb") == 6).alias("sixes"),
         F.min_by("out", "out_at").alias("first_out"))
     return card.select(
-        "file_id", "innings_no", "player",
+        "file_id", "innings_no", *keep, "player",
         F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"),
         F.col("balls").cast("long"), F.col("fours").cast("long"), F.col("sixes").cast("long"),
         F.col("first_out.kind").alias("how_out"),
@@ -84,14 +86,11 @@ def batter_milestones(docs: DataFrame) -> DataFrame:
     (50-99) and hundreds (100 or more), from the batting cards.
 
     An innings is a batting-card row (the player faced a ball or was out).
-    Cards are one row per player and innings, so the season is attached with
-    a join to one narrow row per match, and the final aggregate combines
-    map-side before its shuffle.
+    The season rides along with each card row, and the final aggregate
+    combines map-side before its shuffle.
     """
-    card = batting_scorecard(docs)
-    seasons = docs.select(F.col("file_id").cast("long").alias("file_id"),
-                          F.col("doc.info.season").alias("season"))
-    return (card.join(seasons, "file_id")
+    card = batting_scorecard(docs.withColumn("season", F.col("doc.info.season")), "season")
+    return (card
             .groupBy("season", F.col("player").alias("batter"))
             .agg(F.count(F.lit(1)).alias("innings"),
                  F.count_if(F.col("how_out").isNull()).alias("not_outs"),
@@ -236,10 +235,8 @@ def delivery_anomalies(docs: DataFrame) -> DataFrame:
 def approx_innings_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of innings totals per
     match type (quantile sketches merge map-side; rank error 1/accuracy)."""
-    totals = innings_totals(docs)
-    types = docs.select(F.col("file_id").cast("long").alias("file_id"),
-                        F.col("doc.info.match_type").alias("match_type"))
-    j = totals.join(types, "file_id").where(F.col("match_type").isNotNull())
+    typed = docs.withColumn("match_type", F.col("doc.info.match_type"))
+    j = innings_totals(typed, "match_type").where(F.col("match_type").isNotNull())
     return j.groupBy("match_type").agg(
         F.count(F.lit(1)).alias("innings"),
         F.percentile_approx("runs", [0.5, 0.9, 0.99], accuracy).alias("q")).select(
