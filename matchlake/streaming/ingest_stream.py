@@ -222,7 +222,7 @@ def stream_season_totals(spark: SparkSession, store: str, out: str, checkpoint:
 def stream_team_standings(spark: SparkSession, store: str, out: str, checkpoint: str) -> None:
     """Played, won, lost, tied and no-decision per season and team."""
     m = results.match_rows(_usable(taken_stream(spark, store))).select(
-        "season", "winner", "result", F.explode(F.array_distinct("teams")).alias("team"))
+        "season", "winner", "result", F.explode(results.distinct_names("teams")).alias("team"))
     won = (F.col("winner") == F.col("team")).cast("long")
     lost = (F.col("winner").isNotNull() & (F.col("winner") != F.col("team"))).cast("long")
     tied = (F.col("winner").isNull() & (F.col("result") == "tie")).cast("long")
