@@ -130,6 +130,37 @@ def bowling_figures(docs: DataFrame) -> DataFrame:
                       ["balls", "runs_conceded", "wickets", "wides", "noballs", "maidens"]]))
 
 
+def bowling_spells(docs: DataFrame) -> DataFrame:
+    """Spells of every bowler in every innings: runs of the bowler's overs
+    in which each next over comes two overs later (same end); a longer gap
+    starts a new spell. Per spell: first and last over, overs, legal balls,
+    runs conceded (off the bat, wides and no-balls) and credited wickets.
+
+    Overs are the document's own; a bowler who bowled any delivery of an
+    over counts that over. The spell window runs per bowler and innings.
+    """
+    ev = delivery_events(docs).withColumn(
+        "conceded", F.col("runs_batter") + F.col("wides") + F.col("noballs"))
+    overs = ev.groupBy("file_name", "file_id", "innings_no", "bowler", "over_no").agg(
+        F.count_if("legal").alias("balls"),
+        F.sum("conceded").alias("runs_conceded"),
+        F.sum(_count_dismissals(NOT_BOWLER_KINDS)).alias("wickets"))
+    by_bowler = Window.partitionBy("file_name", "file_id", "innings_no", "bowler") \
+        .orderBy("over_no")
+    starts = F.coalesce(F.col("over_no") - F.lag("over_no").over(by_bowler) > 2, F.lit(True))
+    upto = by_bowler.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (overs.withColumn("_start", starts.cast("int"))
+                .withColumn("spell_no", F.sum("_start").over(upto).cast("int")))
+    return (numbered.groupBy("file_name", "file_id", "innings_no", "bowler", "spell_no")
+            .agg(F.min("over_no").alias("first_over"), F.max("over_no").alias("last_over"),
+                 F.count(F.lit(1)).alias("overs"), F.sum("balls").alias("balls"),
+                 F.sum("runs_conceded").alias("runs_conceded"), F.sum("wickets").alias("wickets"))
+            .select("file_id", "innings_no", "bowler", "spell_no",
+                    F.col("first_over").cast("int"), F.col("last_over").cast("int"),
+                    *[F.col(c).cast("long").alias(c) for c in
+                      ["overs", "balls", "runs_conceded", "wickets"]]))
+
+
 def over_by_over_runs(docs: DataFrame) -> DataFrame:
     """Runs and dismissals per over (the document's own overs) with the
     running innings total."""

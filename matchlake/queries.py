@@ -89,6 +89,11 @@ def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.bowling_figures(_docs(spark, data_dir))
 
 
+def bowling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bowler's spells per innings with their figures."""
+    return scorecards.bowling_spells(_docs(spark, data_dir))
+
+
 def over_by_over_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.over_by_over_runs(_docs(spark, data_dir))
 

@@ -225,3 +225,37 @@ def test_batter_milestones(spark, case):
             for (s, p), v in per.items()]
     _cmp(queries.batter_milestones(spark, d), rows,
          ["season", "batter", "innings", "not_outs", "runs", "highest", "fifties", "hundreds"])
+
+
+def test_bowling_spells(spark, case):
+    d, usable = case
+    per_over = defaultdict(lambda: [0, 0, 0])
+    for _, fid, doc in usable:
+        for _, inn, _, ov, _, dl in bf.positioned(doc):
+            e = bf.extras_of(dl)
+            r = per_over[(fid, inn, dl["bowler"], ov)]
+            r[0] += not ("wides" in e or "noballs" in e)
+            r[1] += dl["runs"]["batter"] + (e.get("wides") or 0) + (e.get("noballs") or 0)
+            r[2] += sum(1 for k, _, _ in bf.dismissals(dl) if k not in bf.NOT_BOWLER)
+    by_bowler = defaultdict(list)
+    for (fid, inn, bowler, ov), r in per_over.items():
+        by_bowler[(fid, inn, bowler)].append((ov, r))
+    rows = []
+    for (fid, inn, bowler), overs in by_bowler.items():
+        spell, prev, cur = 0, None, None
+        for ov, (balls, runs, wkts) in sorted(overs, key=lambda x: x[0]):
+            if prev is None or ov - prev > 2:
+                if cur:
+                    rows.append(cur)
+                spell += 1
+                cur = [fid, inn, bowler, spell, ov, ov, 0, 0, 0, 0]
+            cur[5] = ov
+            cur[6] += 1
+            cur[7] += balls
+            cur[8] += runs
+            cur[9] += wkts
+            prev = ov
+        rows.append(cur)
+    _cmp(queries.bowling_spells(spark, d), [tuple(r) for r in rows],
+         ["file_id", "innings_no", "bowler", "spell_no", "first_over", "last_over", "overs",
+          "balls", "runs_conceded", "wickets"])
