@@ -53,3 +53,11 @@ def test_match_headers_fill(spark, sf001, landed):
                                 "city_filled"])
     got = queries.match_headers(spark, sf001).select(*ref.columns)
     _cmp(got, ref)
+
+
+def test_each_document_is_parsed_once_per_plan(spark, sf001):
+    """The usability filter must not carry its own copy of the parse."""
+    from matchlake.sources import landing
+    docs = landing.usable_documents(tables.landings(spark, sf001))
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
