@@ -154,12 +154,13 @@ def export_match_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_match_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported per-match CSV files back: one row per data line with
-    file_id, line_no (2 for the first data line) and the 28 fields as text."""
+    """Read exported per-match CSV files back: one row per data record with
+    file_id, line_no (2 for the first data record) and the 28 fields as text.
+    Records, not physical lines: a quoted field may hold a line break."""
     files = (spark.read.text(path, wholetext=True)
              .select(F.regexp_extract(F.col("_metadata.file_path"), r"file_id=(-?[0-9]+)", 1)
                      .cast("long").alias("file_id"),
-                     F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")))
+                     F.posexplode(csv_text.split_records("value")).alias("pos", "line")))
     lines = files.where((F.col("pos") > 0) & (F.col("line") != ""))
     fields = csv_text.split_fields("line")
     return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"),

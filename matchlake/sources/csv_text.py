@@ -24,6 +24,25 @@ from matchlake.schemas import BASIC_LAYOUT, FULL_LAYOUT, REPORTED_LAYOUT, SEASON
 _FIELD = r'(?<=^|,)("(?:[^"]|"")*"?|[^,]*)'
 
 
+# One record of a CSV text: fields separated by commas, each a quoted run
+# (doubled quotes inside; line breaks allowed; an unterminated one runs to
+# the end of the text) or a run free of commas, quotes and line breaks.
+# Records end at a line break outside quotes.
+_QUOTED = r'"(?:[^"]|"")*(?:"|\z)'
+_RECORD = (rf'((?:{_QUOTED}|[^,"\r\n]*)(?:,(?:{_QUOTED}|[^,"\r\n]*))*)'
+           r'(?:\r?\n|\z)')
+
+
+def split_records(text) -> Column:
+    """The records of a whole CSV text in order, without their line endings;
+    a line break inside a quoted field stays in its record, a blank line is
+    an empty record, and a final line break does not start one."""
+    c = F.col(text) if isinstance(text, str) else text
+    found = F.regexp_extract_all(c, F.lit(_RECORD), 1)
+    # The pattern also matches the empty text at the very end: drop it.
+    return F.slice(found, 1, F.size(found) - 1)
+
+
 def split_fields(line) -> Column:
     """RFC 4180 fields of one line, unquoted."""
     c = F.col(line) if isinstance(line, str) else line

@@ -45,8 +45,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.csv`` file of ``folder`` as text lines: file_name, line_no
-    (1-based, line 1 the header) and line without its line ending. A final
-    line ending does not start an empty line."""
+    (1-based, line 1 the header) and line without its line ending. Lines are
+    physical lines, as in the stored line table, so a line cut short inside
+    a quoted field stays one line. A final line ending does not start an
+    empty line."""
     files = (spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.regexp_replace("value", r"(\r?\n)\z", "").alias("text")))

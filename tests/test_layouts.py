@@ -145,3 +145,23 @@ def test_match_deliveries_lookup(spark, data_root):
     ref = duckdb_result(d, f"SELECT * FROM delivery_rows WHERE source_file = '{first}'")
     assert diff(got.toPandas(), ref) == []
     assert queries.match_deliveries_lookup(spark, d, "no such file.csv").count() == 0
+
+
+def test_export_round_trip_of_odd_values(spark):
+    """Made-up rows whose text holds a line break, a comma, quotes, padding,
+    '' and NULL come back field for field ('' for NULL)."""
+    from matchlake.session import fresh_dir
+    from matchlake.sources import writers
+    odd = ["line\nbreak", 'The "Old Mill" Ground, Dorvale', "", None, "  padded  ", "-"]
+    rows = []
+    for fid in (1, 2):
+        for seq in range(1, 5):
+            rows.append((fid, seq, *[odd[(i + seq + fid) % len(odd)] for i in range(28)]))
+    schema = "file_id long, delivery_seq int, " + ", ".join(f"`{c}` string" for c in FULL_LAYOUT)
+    df = spark.createDataFrame(rows, schema)
+    path = fresh_dir(spark, "odd_export")
+    writers.export_csv_per_key(df, path, "file_id", "delivery_seq")
+    back = queries.read_match_csvs(spark, path).orderBy("file_id", "line_no").collect()
+    expected = sorted((fid, seq + 1, *["" if v is None else v for v in vals])
+                      for fid, seq, *vals in rows)
+    assert [tuple(r) for r in back] == expected
