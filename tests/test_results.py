@@ -259,3 +259,36 @@ def test_bowling_spells(spark, case):
     _cmp(queries.bowling_spells(spark, d), [tuple(r) for r in rows],
          ["file_id", "innings_no", "bowler", "spell_no", "first_over", "last_over", "overs",
           "balls", "runs_conceded", "wickets"])
+
+
+def test_bowling_spells_on_a_built_match(spark):
+    """A made-up match whose bowlers do bowl spells: A bowls overs 1, 3, 7
+    and 8 (two spells), B overs 2, 4 and 6 (one spell), C over 5."""
+    import datetime as dt
+    import json
+
+    from matchlake.plans import scorecards
+    from matchlake.schemas import LANDING
+    from matchlake.sources import landing
+
+    bowlers = ["A", "B", "A", "B", "C", "B", "A", "A"]
+    overs = [{"over": i, "deliveries": [
+        {"batter": "X", "bowler": b, "non_striker": "Y", "runs": {"batter": 1, "extras": 0, "total": 1}},
+        {"batter": "Y", "bowler": b, "non_striker": "X", "runs": {"batter": 0, "extras": 1, "total": 1},
+         "extras": {"wides": 1}},
+        {"batter": "Y", "bowler": b, "non_striker": "X", "runs": {"batter": 0, "extras": 0, "total": 0},
+         "wickets": [{"kind": "bowled", "player_out": "Y"}] if i == 0 else []},
+    ]} for i, b in enumerate(bowlers)]
+    doc = {"info": {"season": "2020", "teams": ["T1", "T2"], "venue": "V"},
+           "innings": [{"team": "T1", "overs": overs}]}
+    text = json.dumps(doc)
+    lands = spark.createDataFrame(
+        [("700001.json", dt.datetime(2024, 1, 1), len(text), text)], LANDING)
+    got = sorted(tuple(r) for r in scorecards.bowling_spells(
+        landing.usable_documents(lands)).collect())
+    assert got == [
+        (700001, 1, "A", 1, 1, 3, 2, 4, 4, 1),
+        (700001, 1, "A", 2, 7, 8, 2, 4, 4, 0),
+        (700001, 1, "B", 1, 2, 6, 3, 6, 6, 0),
+        (700001, 1, "C", 1, 5, 5, 1, 2, 2, 0),
+    ]
