@@ -73,10 +73,12 @@ def wicket_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, wickets, deliveries, legal balls and extras of every innings."""
     return scorecards.innings_totals(_docs(spark, data_dir))
 
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting card of every innings: runs, balls, boundaries, how out."""
     return scorecards.batting_scorecard(_docs(spark, data_dir))
 
 
@@ -86,6 +88,7 @@ def batter_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bowling figures per bowler and innings, with maidens."""
     return scorecards.bowling_figures(_docs(spark, data_dir))
 
 
@@ -95,18 +98,22 @@ def bowling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_by_over_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and dismissals per over with the running innings total."""
     return scorecards.over_by_over_runs(_docs(spark, data_dir))
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and deliveries of each partnership, split at every dismissal."""
     return scorecards.partnerships(_docs(spark, data_dir))
 
 
 def running_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running innings total, wickets and legal balls after every delivery."""
     return scorecards.running_score(_docs(spark, data_dir))
 
 
 def fielder_dismissals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catches, run-outs and stumpings per fielder."""
     return scorecards.fielder_dismissals(_docs(spark, data_dir))
 
 
@@ -119,30 +126,37 @@ def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and upper percentiles of innings totals per match type."""
     return scorecards.approx_innings_quantiles(_docs(spark, data_dir))
 
 
 def team_season_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won, lost, tied and no-decision per season and team."""
     return results.team_season_results(_docs(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time record between every pair of teams that met."""
     return results.head_to_head(_docs(spark, data_dir))
 
 
 def toss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the toss winner wins, by match type and toss decision."""
     return results.toss_impact(_docs(spark, data_dir))
 
 
 def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, first-innings average and batting-first or chasing wins per venue."""
     return results.venue_profile(_docs(spark, data_dir))
 
 
 def player_of_match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-of-the-match awards per player, with seasons and shared awards."""
     return results.player_of_match_awards(_docs(spark, data_dir))
 
 
 def umpire_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, seasons and distinct colleagues per umpire."""
     return results.umpire_appearances(_docs(spark, data_dir))
 
 
@@ -170,14 +184,17 @@ def read_match_csvs(spark: SparkSession, path: str) -> DataFrame:
 # -- ledger -------------------------------------------------------------------
 
 def ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per ledgered file, full names and bare stems alike."""
     return ledger.ledger_entries(tables.ledger(spark, data_dir))
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed match files still awaiting ingest, in processing order."""
     return ledger.pending_files(tables.landings(spark, data_dir), tables.ledger(spark, data_dir))
 
 
 def changed_after_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledgered files that landed again or changed after being processed."""
     return ledger.changed_after_processing(tables.landings(spark, data_dir),
                                            tables.ledger(spark, data_dir))
 
@@ -185,14 +202,17 @@ def changed_after_processing(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- CSV text -----------------------------------------------------------------
 
 def combined_data_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV data line the combined reload refuses, with the reason."""
     return csv_text.combined_data_rejects(tables.csv_lines(spark, data_dir))
 
 
 def combined_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines of all three layouts combined by column name."""
     return csv_text.combined_by_name(tables.csv_lines(spark, data_dir))
 
 
 def csv_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file: layout, data lines, accepted and rejected counts, seasons."""
     return csv_text.csv_file_census(tables.csv_lines(spark, data_dir))
 
 
@@ -238,18 +258,22 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match report per source file with real wicket, six and four counts."""
     return combined.match_summary_corrected(_rows(spark, data_dir))
 
 
 def player_stats_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player report with match counts, credited wickets and leaders."""
     return combined.player_stats_corrected(_rows(spark, data_dir))
 
 
 def season_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season report with the season's own venue, run and wicket leaders."""
     return combined.season_summary_corrected(_rows(spark, data_dir))
 
 
 def typed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined table with numeric columns typed, unreadable numbers NULL."""
     return combined.typed_deliveries(_rows(spark, data_dir))
 
 
@@ -264,46 +288,57 @@ def match_deliveries_lookup(spark: SparkSession, data_dir: str,
 
 
 def match_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match numbers shared by several source files."""
     return combined.match_number_collisions(_rows(spark, data_dir))
 
 
 def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head record of every batter against every bowler."""
     return combined.batter_vs_bowler(_rows(spark, data_dir))
 
 
 def career_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting record per player."""
     return combined.career_batting(_rows(spark, data_dir))
 
 
 def season_top_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten highest run scorers of each season."""
     return combined.season_top_batters(_rows(spark, data_dir))
 
 
 def season_top_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten leading wicket takers of each season (bowler-credited dismissals)."""
     return combined.season_top_bowlers(_rows(spark, data_dir))
 
 
 def extras_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extras conceded per season, split by kind."""
     return combined.extras_by_season(_rows(spark, data_dir))
 
 
 def dismissal_kinds_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dismissals per season and kind."""
     return combined.dismissal_kinds_by_season(_rows(spark, data_dir))
 
 
 def bowler_economy_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal balls, runs conceded and economy rate per season and bowler."""
     return combined.bowler_economy_by_season(_rows(spark, data_dir))
 
 
 def approx_matches_per_batter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct matches per batter."""
     return combined.approx_matches_per_batter(_rows(spark, data_dir))
 
 
 def approx_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct batters, bowlers and players per season."""
     return combined.approx_players_by_season(_rows(spark, data_dir))
 
 
 def approx_top_run_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heaviest run scorers found in one pass."""
     return combined.approx_top_run_scorers(_rows(spark, data_dir))
 
 
