@@ -51,3 +51,15 @@ def test_season_report_upsert(spark, data_root):
     # Running it again on its own result gives the same table.
     again = upsert_season_report(spark, figures, got, fresh_dir(spark, "season_report"))
     assert _rows(again) == _rows(got)
+
+
+def test_report_refresh_runs_steps_in_order(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    steps = [(r.step, r.rows) for r in queries.report_refresh(spark, d).collect()]
+    assert [s for s, _ in steps] == ["combined_data", "match_summary", "player_stats",
+                                     "season_report"]
+    counts = dict(steps)
+    assert counts["combined_data"] == queries.load_combined_data(spark, d).count()
+    # The season report grows by one row per raw season of the reloaded table.
+    seasons = queries.load_combined_data(spark, d).select("season").distinct().count()
+    assert counts["season_report"] == tables.season_report(spark, d).count() + seasons
