@@ -52,3 +52,18 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored season report table."""
     return read_table(spark, data_dir, "season_report")
+
+
+def read_database_table(spark: SparkSession, url: str, table: str,
+                        properties: dict | None = None, column: str | None = None,
+                        lower: int | None = None, upper: int | None = None,
+                        partitions: int | None = None) -> DataFrame:
+    """Scan a table of an external relational database in full (its JDBC
+    driver must be on the classpath). With a numeric ``column`` and its
+    bounds, the scan is split into ``partitions`` parallel range queries;
+    without one it is a single query."""
+    if column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions or spark.sparkContext.defaultParallelism,
+                           properties=properties or {})
