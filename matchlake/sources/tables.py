@@ -30,16 +30,22 @@ def delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_rows")
 
 
+# At most this many partitions per input split when spreading, so that a
+# medium input on a large cluster is not cut into thousands of tiny tasks.
+SPREAD_FACTOR = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has
-    cores, for CPU-heavy row-local work (text splitting) that comes before
-    any shuffle. A large input already scans as many splits and is returned
-    as it is; only a small one (e.g. a single Parquet row group) is
-    redistributed, which is cheap exactly because it is small."""
+    """``df`` spread over more partitions when its scan yields fewer splits
+    than the cluster has cores, for CPU-heavy row-local work (text
+    splitting) that comes before any shuffle. A large input already scans as
+    many splits and is returned as it is; a smaller one is redistributed
+    over at most as many partitions as the cores, and at most
+    ``SPREAD_FACTOR`` per split it scans as."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    current = df.rdd.getNumPartitions()
+    wanted = min(cores, current * SPREAD_FACTOR)
+    return df.repartition(wanted) if wanted > current else df
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,11 @@ def test_match_headers_fill(spark, sf001, landed):
 def test_each_document_is_parsed_once_per_plan(spark, sf001):
     """The usability filter must not carry its own copy of the parse."""
     from matchlake.sources import landing
+    import contextlib
+    import io
+
     docs = landing.usable_documents(tables.landings(spark, sf001))
-    plan = docs._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        docs.explain()
+    assert out.getvalue().count("from_json(") == 1
