@@ -29,7 +29,7 @@ def base_failed() -> Column:
 
 
 def _measured(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
+    return documents.select("doc_id", F.inline(F.array(text_statistics(F.col("text")))))
 
 
 def _with_features(counts: DataFrame) -> DataFrame:
@@ -60,3 +60,14 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rules = learn_quality_rules(counts, labels)
     return (_with_features(counts).withColumns({"base_failed": base_failed(), "rule": verdict(rules)})
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)).drop(*FEATURES))
+
+
+def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge_quality`` keeps, unchanged. Rules
+    are learned from the labelled documents and applied where each text is."""
+    labelled = documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rules = learn_quality_rules(checkpointed(_measured(labelled)), labels)
+    # A generator's output: filters on it do not compute the counts again.
+    judged = _with_features(documents.select(
+        F.struct(*documents.columns).alias("_row"), F.inline(F.array(text_statistics(F.col("text"))))))
+    return judged.where(~base_failed() & (verdict(rules) == 0)).select("_row.*")

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import near_duplicates as near
+from matchlake.llm.decontamination import find_benchmark_items
+from matchlake.llm.packing import pack_documents
 from matchlake.llm.passages import remove_repeated_passages
 from matchlake.llm.quality import judge_quality
+from matchlake.llm.secret_scan import listed, with_secrets
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +33,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether the learned quality rules keep it."""
     return judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts by kind."""
+    found = with_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign").alias("n_assign"),
+                        count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as training sequences of four permitted lengths."""
+    return pack_documents(table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, with small edits or without."""
+    return find_benchmark_items(table(spark, data_dir, "documents"),
+                                table(spark, data_dir, "benchmark"))
