@@ -3,21 +3,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import near_duplicates as near
 from matchlake.llm.decontamination import find_benchmark_items
+from matchlake.llm.language_model import score_texts
+from matchlake.llm.main_text import extract_main_text
 from matchlake.llm.packing import pack_documents
 from matchlake.llm.passages import remove_repeated_passages
+from matchlake.llm.perplexity import judge_perplexity
 from matchlake.llm.quality import judge_quality
 from matchlake.llm.secret_scan import listed, with_secrets
+from matchlake.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """Which of ``divisor`` fixed parts of the corpus a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words or more that
     also occur elsewhere."""
@@ -55,3 +64,32 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, with small edits or without."""
     return find_benchmark_items(table(spark, data_dir, "documents"),
                                 table(spark, data_dir, "benchmark"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it
+    is within its language's limit."""
+    return judge_perplexity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
+    return score_toxicity(docs, table(spark, data_dir, "labels"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "flagged")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of them is held out."""
+    held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
+    scored = score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
