@@ -89,7 +89,8 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
 
 def _fetched(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The words of the runs listed beside each text, as 32-bit codes."""
-    for batch in pieces(batches, "text"):
+    listed = (b.filter(b.column("runs").is_valid()) for b in batches)
+    for batch in pieces(listed, "text"):
         words = split_words(batch.column("text"))
         runs = batch.column("runs")
         row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy(False))
@@ -220,7 +221,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     def with_words(which: DataFrame) -> DataFrame:
         wanted = which.groupBy("at.doc_id").agg(F.collect_list(
             F.struct("anchor", "run", "at.start", "at.windows", "copies")).alias("runs"))
-        return (docs.join(wanted, "doc_id").mapInArrow(
+        # An outer join like the last one below, so that both read one shuffle
+        # of the texts; only the wanted ones go on to Python.
+        return (docs.join(wanted, "doc_id", "left").select(
+            F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs").mapInArrow(
             partial(_fetched, window=window), "anchor long, run long, copies long, words binary"))
 
     found = (with_words(distinct.where(F.col("runs_there") <= CROWDED_RUNS))
