@@ -97,28 +97,32 @@ class IngestJob:
             bid = open_batches[0]
             manifest = self._read("manifest").where(F.col("batch") == bid).drop("batch")
             return Batch(bid, manifest, manifest.count())
-        versions = landing.parse_and_classify(landing.chosen_versions(self.landings))
+        # Names of earlier runs go before any text is compared or parsed, and
+        # so do versions that are in quarantine already.
+        versions = landing.chosen_versions(ledger.unprocessed(self.landings, self.ledger()))
+        refused = self.quarantine()
+        if refused is not None:
+            versions = versions.join(refused.select("file_name", "modified_at"),
+                                     ["file_name", "modified_at"], "left_anti")
         # One narrow row per new file, parsed once and checkpointed: the
         # quarantine, the fill and the manifest all read it.
-        new = checkpointed(ledger.unprocessed(versions, self.ledger())
+        new = checkpointed(landing.parse_and_classify(versions)
                .select("file_name", "file_id", "modified_at", "reason",
                        F.col("doc.info.event.match_number").alias("match_number"),
                        F.col("doc.info.city").alias("city")))
         usable = new.where(F.col("reason").isNull())
-        width = landing.fill_width(self.landings)
-        manifest = (fill_in_order(usable.drop("reason"), width=width)
-                    .select("file_name", "file_id", "modified_at", "match_number", "city"))
-        bid = max(planned | committed, default=0) + 1
+        bid = max(planned | committed | self._batches("quarantine"), default=0) + 1
         quarantine = new.where(F.col("reason").isNotNull()).select("file_name", "modified_at",
                                                                    "reason")
-        self._write_batch(quarantine, "quarantine", bid)
+        if not quarantine.isEmpty():
+            self._write_batch(quarantine, "quarantine", bid)
+        if usable.isEmpty():
+            return None
+        manifest = (fill_in_order(usable.drop("reason"))
+                    .select("file_name", "file_id", "modified_at", "match_number", "city"))
         self._write_batch(manifest, "manifest", bid)
         stored = self._read("manifest").where(F.col("batch") == bid).drop("batch")
-        n = stored.count()
-        if n == 0:
-            self.record(Batch(bid, stored, 0))
-            return None
-        return Batch(bid, stored, n)
+        return Batch(bid, stored, stored.count())
 
     def batch_documents(self, batch: Batch) -> DataFrame:
         """The exact versions listed in the manifest, parsed."""
@@ -160,11 +164,10 @@ class IngestJob:
         self.record(batch)
         return self._read("deliveries").where(F.col("batch") == batch.batch_id).drop("batch")
 
-    def catch_up(self, max_runs: int = 1000) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Run until a run finds nothing new; returns everything stored."""
-        for _ in range(max_runs):
-            if self.run().isEmpty():
-                break
+        while not self.run().isEmpty():
+            pass
         return self.deliveries() if self.deliveries() is not None else self._empty()
 
     def _empty(self) -> DataFrame:

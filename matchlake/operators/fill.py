@@ -7,8 +7,8 @@ filled before the first known value.
 With r the row's rank in file order, the filled number is
 ``last_non_null(match_number - r) + r``: a prefix scan. A single global
 window would funnel every header through one task, so the scan runs in two
-levels. Headers are cut into buckets of consecutive file ids; each bucket is
-scanned by its own window task, reduced to one summary row (row count, last
+levels. Headers are range-partitioned into buckets of consecutive file ids with
+about as many rows each, however the ids are spread; each bucket is scanned by its own window task, reduced to one summary row (row count, last
 known value), the summaries are scanned in bucket order (one row per bucket,
 so tiny), and the carry-in is joined back to the bucket's rows.
 
@@ -19,51 +19,30 @@ computed a single time, however costly their source (parsing documents).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.session import checkpointed
 
-ROWS_PER_BUCKET = 2048
-
-
-def bucket_width(keys: DataFrame, order_col: str) -> int:
-    """Key-range width giving buckets of about ``ROWS_PER_BUCKET`` rows.
-
-    ``keys`` only needs ``order_col``; it may be a cheap superset of the rows
-    to fill (e.g. every landed name rather than every usable document),
-    which merely makes the buckets a little smaller.
-    """
-    stats = keys.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    buckets = max(1, math.ceil(stats["n"] / ROWS_PER_BUCKET))
-    return max(1, math.ceil(span / buckets))
-
-
 def fill_in_order(headers: DataFrame, order_col: str = "file_id",
                   number_col: str = "match_number", text_col: str = "city",
-                  width: int | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Fill gaps of ``number_col`` (previous + 1) and ``text_col`` (previous
     value) in ascending ``order_col``; ``order_col`` must be unique.
 
     Adds ``<number_col>_filled`` and ``<text_col>_filled`` flags, true when the
     row lacked the value and a filled value was set; the value columns are
-    replaced by their filled versions. ``width`` is the bucket key range
-    (see ``bucket_width``); without it the headers themselves are measured,
-    which costs one extra pass over them.
+    replaced by their filled versions. ``buckets`` defaults to the session's
+    number of shuffle partitions.
     """
-    width = width or bucket_width(headers, order_col)
+    buckets = buckets or int(headers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     num, txt = F.col(number_col), F.col(text_col)
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    local = (headers
-             .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    # Stored first: sampling the key ranges would compute the headers twice.
+    local = (checkpointed(headers).repartitionByRange(buckets, order_col)
+             .withColumn("_bucket", F.spark_partition_id())
              .withColumn("_r", F.row_number().over(in_bucket))
              .withColumn("_num_base", F.last(num - F.col("_r"), ignorenulls=True).over(upto_row))
              .withColumn("_txt_last", F.last(txt, ignorenulls=True).over(upto_row)))

@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.session import checkpointed
+
 
 def global_positions(df: DataFrame, order: list[Column], position_col: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """Add ``position_col`` = 1..n over ``df`` in ``order`` (which must be a
     total order: include a unique tie-break)."""
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id()))
+    # Stored once: both the sizes and the result must see the same ranges.
+    ranged = checkpointed(df.repartitionByRange(n, *order)
+                          .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -43,7 +43,7 @@ def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-column full delivery layout of every usable file."""
     lands = tables.landings(spark, data_dir)
-    return flatten.deliveries_full(landing.usable_documents(lands), width=landing.fill_width(lands))
+    return flatten.deliveries_full(landing.usable_documents(lands))
 
 
 def deliveries_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def deliveries_reported(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, gap-filled header row per usable file."""
     lands = tables.landings(spark, data_dir)
-    return flatten.match_headers(landing.usable_documents(lands), landing.fill_width(lands))
+    return flatten.match_headers(landing.usable_documents(lands))
 
 
 def delivery_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,16 @@ from matchlake.schemas import BASIC_LAYOUT, FULL_LAYOUT, REPORTED_LAYOUT, SEASON
 
 # One field, starting at the line start or right after a comma: a quoted run
 # (doubled quotes inside; an unterminated one runs to the line end) or a run
-# free of commas.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"?|[^,]*)'
+# free of commas. Possessive repeats keep no way back, so that a long field
+# needs no deep stack.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"?|[^,]*)'
 
 
 # One record of a CSV text: fields separated by commas, each a quoted run
 # (doubled quotes inside; line breaks allowed; an unterminated one runs to
 # the end of the text) or a run free of commas, quotes and line breaks.
 # Records end at a line break outside quotes.
-_QUOTED = r'"(?:[^"]|"")*(?:"|\z)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
 _RECORD = (rf'((?:{_QUOTED}|[^,"\r\n]*)(?:,(?:{_QUOTED}|[^,"\r\n]*))*)'
            r'(?:\r?\n|\z)')
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import ascii_number
-from matchlake.operators.fill import bucket_width
 from matchlake.schemas import MATCH_DOCUMENT
 
 REASONS = ("bad_name", "bad_json", "no_deliveries", "bad_delivery")
@@ -42,25 +41,27 @@ def file_id(name: str = "file_name") -> Column:
     return ascii_number(file_stem(name), dtype="bigint")
 
 
-def fill_width(landings: DataFrame) -> int:
-    """Bucket width for filling headers in file-id order, measured on the
-    landed names alone (a scan of one narrow column, no parsing)."""
-    return bucket_width(landings.select(file_id("file_name").alias("file_id")), "file_id")
-
-
 def chosen_versions(landings: DataFrame) -> DataFrame:
     """One row per file name: the version that counts, plus landing counts.
 
     Columns: file_name, modified_at, size_bytes, content, landings,
-    first_modified_at.
+    first_modified_at. Names that landed once, nearly all of them, pass as they
+    are; only the texts of the others are compared.
     """
-    return (landings
-            .groupBy("file_name")
-            .agg(F.max(F.struct("modified_at", "content", "size_bytes")).alias("v"),
-                 F.count(F.lit(1)).alias("landings"),
-                 F.min("modified_at").alias("first_modified_at"))
-            .select("file_name", "v.modified_at", "v.size_bytes", "v.content",
-                    "landings", "first_modified_at"))
+    repeated = (landings.groupBy("file_name").agg(F.count(F.lit(1)).alias("landings"))
+                .where("landings > 1").select("file_name"))
+    once = (landings.join(repeated, "file_name", "left_anti")
+            .select("file_name", "modified_at", "size_bytes", "content",
+                    F.lit(1).cast("long").alias("landings"),
+                    F.col("modified_at").alias("first_modified_at")))
+    return once.unionByName(
+        landings.join(repeated, "file_name", "left_semi")
+        .groupBy("file_name")
+        .agg(F.max(F.struct("modified_at", "content", "size_bytes")).alias("v"),
+             F.count(F.lit(1)).alias("landings"),
+             F.min("modified_at").alias("first_modified_at"))
+        .select("file_name", "v.modified_at", "v.size_bytes", "v.content",
+                "landings", "first_modified_at"))
 
 
 def first_versions(landings: DataFrame) -> DataFrame:
@@ -118,10 +119,13 @@ def parse_and_classify(versions: DataFrame) -> DataFrame:
               .withColumn("file_id", file_id("file_name"))
               .select("*", F.inline(F.array(F.struct(
                   F.from_json("content", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("doc"))))))
-    # A clean parse proves the text is one JSON object; only texts the
-    # schema-driven parse complained about are checked again.
-    is_object = F.when(F.col("doc._corrupt").isNull() & F.col("doc").isNotNull(), F.lit(True)) \
-        .otherwise(F.json_object_keys("content").isNotNull())
+    # Texts that the schema-driven parse complained about may still be objects.
+    # Parsers stop after the first value, so what follows it shows only when
+    # the text is read as the one element of an array.
+    is_object = (F.when(F.col("doc._corrupt").isNull() & F.col("doc").isNotNull(), F.lit(True))
+                 .otherwise(F.json_object_keys("content").isNotNull())
+                 & (F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("content"), F.lit("]"))),
+                               F.lit(0)) == 1))
     flat = _positioned_deliveries(F.col("doc"))
     bad_innings = F.exists(F.coalesce(F.col("doc.innings"), F.array()),
                            lambda inn: inn.isNull() | inn["team"].isNull())

@@ -26,8 +26,9 @@ def entry_file_name():
 
 
 def ledger_entries(ledger: DataFrame) -> DataFrame:
-    """One clean row per file: first and last processing time, entry count."""
-    t = F.try_to_timestamp(F.col("process_time"), F.lit(TIME_FORMAT))
+    """One clean row per file: first and last processing time (read
+    as UTC), entry count."""
+    t = F.try_to_timestamp(F.concat("process_time", F.lit("Z")), F.lit(TIME_FORMAT + "X"))
     return (ledger.select(entry_file_name().alias("file_name"), t.alias("t"))
             .groupBy("file_name")
             .agg(F.min("t").alias("first_processed"), F.max("t").alias("last_processed"),

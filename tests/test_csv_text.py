@@ -132,3 +132,16 @@ def test_csv_file_census(lines):
     ref = pd.DataFrame(census, columns=["file_name", "layout", "data_lines", "accepted",
                                         "rejected_width", "rejected_long", "seasons"])
     assert diff(csv_text.csv_file_census(lines).toPandas(), ref) == []
+
+
+def test_very_long_quoted_fields(spark):
+    """A field of 100,000 characters is read, refused as too long, and survives
+    splitting a whole text into records."""
+    long = "x" * 50_000 + '""' + "\n" + "y" * 50_000
+    header = ",".join(FULL_LAYOUT)
+    line = ",".join(f'"{long}"' if c == "venue" else "1" for c in FULL_LAYOUT)
+    lines = spark.createDataFrame([("1.csv", 1, header), ("1.csv", 2, line)],
+                                  "file_name string, line_no int, line string")
+    assert [r.reason for r in csv_text.combined_data_rejects(lines).collect()] == ["too_long"]
+    text = spark.createDataFrame([(f"{header}\n{line}\n",)], "text string")
+    assert text.select(csv_text.split_records("text")).first()[0] == [header, line]

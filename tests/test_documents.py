@@ -1,12 +1,14 @@
 """Document jobs against plain-Python versions over the landed files."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
 import brute_force as bf
 from compare import diff
 from matchlake import queries
-from matchlake.sources import tables
+from matchlake.sources import landing, tables
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +68,13 @@ def test_each_document_is_parsed_once_per_plan(spark, sf001):
     with contextlib.redirect_stdout(out):
         docs.explain()
     assert out.getvalue().count("from_json(") == 1
+
+
+def test_text_after_a_document_is_not_json(spark):
+    whole = '{"info": {"venue": "v"}, "innings": []}'
+    texts = {1: whole, 2: whole + " trailing", 3: whole + whole, 4: f"{whole},{whole}", 5: f" {whole}\n"}
+    landed = spark.createDataFrame(
+        [(f"{k}.json", dt.datetime(2024, 1, 1), len(t), t) for k, t in texts.items()],
+        "file_name string, modified_at timestamp, size_bytes long, content string")
+    got = {r.file_name[0]: r.reason for r in landing.rejected_files(landed).collect()}
+    assert got == {"1": "no_deliveries", "2": "bad_json", "3": "bad_json", "4": "bad_json", "5": "no_deliveries"}

@@ -93,3 +93,18 @@ def test_restart_after_stops_equals_one_run(spark, inputs):
     job.catch_up()                          # restart until caught up
     _same(job.deliveries().drop("batch"), inputs[2])
     assert job.run().count() == 0
+
+
+@pytest.mark.parametrize("layout", ["full", "basic", "reported"])
+def test_nothing_pending_on_a_new_store(spark, inputs, layout):
+    landed, _, _ = inputs
+    everything = landed.selectExpr("file_name", "'2024-01-01 10:00:00' AS process_time")
+    job = IngestJob(spark, landed, everything, fresh_dir(spark, "test_idle"), layout=layout)
+    assert job.run().collect() == [] and job.catch_up().collect() == []
+
+
+def test_files_enter_quarantine_once(spark, inputs):
+    job = _job(spark, inputs)
+    job.catch_up()
+    names = [r.file_name for r in job.quarantine().collect()]
+    assert names and len(names) == len(set(names))

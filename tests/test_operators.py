@@ -36,19 +36,19 @@ def _headers(seed, n=60):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("width", [1, 3, 17, 1000])
-def test_fill_in_order_across_buckets(spark, seed, width):
+@pytest.mark.parametrize("buckets", [1, 3, 17, 100])
+def test_fill_in_order_across_buckets(spark, seed, buckets):
     rows = _headers(seed)
     df = spark.createDataFrame(rows, "file_id long, match_number int, city string")
     got = {r.file_id: (r.match_number, r.match_number_filled, r.city, r.city_filled)
-           for r in fill_in_order(df, width=width).collect()}
+           for r in fill_in_order(df, buckets=buckets).collect()}
     assert got == _fill_expected(rows)
 
 
 def test_fill_with_no_known_value(spark):
     rows = [(1, None, None), (2, None, None)]
     df = spark.createDataFrame(rows, "file_id long, match_number int, city string")
-    got = sorted(tuple(r) for r in fill_in_order(df, width=1).select(
+    got = sorted(tuple(r) for r in fill_in_order(df).select(
         "file_id", "match_number", "match_number_filled", "city", "city_filled").collect())
     assert got == [(1, None, False, None, False), (2, None, False, None, False)]
 
@@ -65,3 +65,19 @@ def test_global_positions_dense_and_ordered(spark, partitions):
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert [(k, n) for k, n, _ in got] == expected
     assert [p for *_, p in got] == list(range(1, len(rows) + 1))
+
+
+def test_positions_of_many_rows(spark):
+    """Enough rows that key ranges are sampled, with all columns read back."""
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.col("id").cast("string").alias("name"))
+    got = global_positions(df, [F.col("k"), F.col("name")], partitions=16)
+    seen = got.agg(F.count_distinct("position"), F.min("position"), F.max("position"),
+                   F.count_distinct("name", "k")).first()
+    assert tuple(seen) == (400_000, 1, 400_000, 400_000)
+
+
+def test_one_outlying_id_does_not_fill_one_bucket(spark):
+    rows = spark.range(20_000).unionByName(spark.range(10**12, 10**12 + 1)).selectExpr(
+        "id AS file_id", "IF(id % 7 = 0, int(id), NULL) AS match_number", "'x' AS city")
+    got = fill_in_order(rows, buckets=8)
+    assert got.where("file_id < 20000 AND match_number <> file_id").count() == 0
