@@ -187,7 +187,15 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _start(counts: DataFrame) -> tuple[Model, int, int]:
     """A model that predicts each symbol by its share alone, all training
     tokens and all distinct ones."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    # Only words that can be among the most frequent are sorted in one place.
+    sizes = (counts.groupBy(F.floor(8 * F.log2("n")).alias("size"))
+             .agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect())
+    least, found = 1, 0
+    for row in sorted(sizes, key=lambda r: -r["size"]):
+        if found < SHARED_WORDS:
+            least, found = row["least"], found + row["words"]
+    top = (counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(SHARED_WORDS)
+           .toArrow())
     code = top.column("word").to_numpy().view(np.uint64)
     n, kind = top.column("n").to_numpy(), top.column("class").to_numpy()
     by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
