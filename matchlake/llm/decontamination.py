@@ -22,6 +22,8 @@ Q = 8
 #: Characters of the items that are broadcast at once. More items take more
 #: passes over the documents.
 ITEM_CHARS = 4_000_000
+#: Places in items that are counted at once; frequent phrases have many.
+PLACES = 4_000_000
 _FOLD = np.arange(256, dtype=np.uint8)  # A-Z as a-z, white space as a space
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -55,6 +57,17 @@ class Items:
         self.sieve[mixed(self.codes) >> np.uint64(40)] = True
         self.gap = 2 * int(size.max(initial=0)) + 2
 
+    def _stretches(self, hit: np.ndarray, times: np.ndarray) -> Iterator[slice]:
+        """Parts of the hits with about PLACES places in items each. They
+        overlap by more than an item, so each occurrence is whole in one."""
+        total, at, end = np.cumsum(times), 0, 0
+        while end < len(hit):
+            end = max(np.searchsorted(total, total[at] + PLACES, "right"),
+                      np.searchsorted(hit, hit[at] + 2 * self.gap))
+            yield slice(at, end)
+            if end < len(hit):
+                at = np.searchsorted(hit, hit[end] - self.gap)
+
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(row, item, edits, byte) of every item found in a text, with its
         fewest edits and the byte where that occurrence begins, give or take
@@ -70,28 +83,33 @@ class Items:
         row = np.searchsorted(offsets, hit, "right") - 1
         inside = hit + Q <= offsets[row + 1]
         hit, place, row = hit[inside], place[inside], row[inside]
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for own in self._stretches(hit, self.first[place + 1] - self.first[place]):
+            for r, i, begin in self._bands(hit[own], place[own], row[own]):
+                width = int(self.edits[i]) + 1
+                edits, at = aligned(self.texts[i], text[offsets[r]:offsets[r + 1]],
+                                    begin - int(offsets[r]), 2 * width)
+                if edits <= self.edits[i]:
+                    best[r, i] = min(best.get((r, i), (edits, at)), (edits, at))
+        return [(r, i, *found) for (r, i), found in best.items()]
+
+    def _bands(self, hit: np.ndarray, place: np.ndarray, row: np.ndarray) -> Iterator[tuple]:
+        """(row, item, first diagonal) of the bands that share enough sequences
+        with an item."""
         # One entry for each place in an item with that sequence.
         times = self.first[place + 1] - self.first[place]
         entry = np.repeat(self.first[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.item[entry]
         # The gap keeps the diagonals of neighbouring texts apart.
         diagonal = np.repeat(hit + row * self.gap, times) - self.at[entry] + self.gap
-        width = self.edits[item] + 1
-        key = (item << 42) | (diagonal // width)
+        key = (item << 42) | (diagonal // (self.edits[item] + 1))
         counted, first, shared = np.unique(np.concatenate([key, key - 1]),
                                            return_index=True, return_counts=True)
-        item = counted >> 42
-        enough = shared >= self.least[item]
+        item, band = counted >> 42, counted & ((1 << 42) - 1)
+        enough = np.flatnonzero(shared >= self.least[item])
         row = np.repeat(row, times)[first[enough] % max(1, len(key))]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for r, i, band in zip(row.tolist(), item[enough].tolist(),
-                              (counted[enough] & ((1 << 42) - 1)).tolist()):
-            width = int(self.edits[i]) + 1
-            begin = band * width - self.gap - r * self.gap - int(offsets[r])
-            edits, at = aligned(self.texts[i], text[offsets[r]:offsets[r + 1]], begin, 2 * width)
-            if edits <= self.edits[i]:
-                best[r, i] = min(best.get((r, i), (edits, at)), (edits, at))
-        return [(r, i, *found) for (r, i), found in best.items()]
+        begin = band[enough] * (self.edits[item[enough]] + 1) - self.gap - row * self.gap
+        yield from zip(row.tolist(), item[enough].tolist(), begin.tolist())
 
 
 def aligned(item: np.ndarray, text: np.ndarray, begin: int, width: int) -> tuple[int, int]:

@@ -105,15 +105,18 @@ def with_secrets(documents: DataFrame, name: str = "secrets",
     """
     found = _candidates(documents, rules).select(F.col("doc_id").alias("_id"),
                                                  F.col("rules").alias("_rules"))
-    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    text = F.coalesce("text", F.lit(""))
+    # The row travels as one value, so its columns may have any name.
+    joined = documents.select(F.struct("*").alias("_row")).join(
+        found, F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left")
+    text = F.coalesce("_row.text", F.lit(""))
     each = []
     for rank, rule in enumerate(rules):
         spans = _spans(text, rank, rule)
         if trigram_query(rule.pattern):
             spans = F.when(F.array_contains("_rules", rank), spans)
         each.append(F.coalesce(spans, F.expr(f"cast(array() AS {SPANS})")))
-    return joined.withColumn(name, F.sort_array(F.concat(*each))).drop("_id", "_rules")
+    return joined.select("_row", F.sort_array(F.concat(*each)).alias("_spans")).select(
+        *(F.col("_row")[c].alias(c) for c in documents.columns if c != name), F.col("_spans").alias(name))
 
 
 def listed(spans: Column) -> Column:
@@ -126,7 +129,7 @@ def redact(documents: DataFrame, mark: str = "[secret]",
            rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``;
     overlapping ones become one mark. A column n_chars follows the new text."""
-    text, spans = F.col("text"), "_secrets"
+    text, spans = F.col("text"), "_".join(["secrets", *documents.columns])  # a name not in use
 
     def step(done: Column, span: Column) -> Column:
         piece = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from matchlake.llm import decontamination as dec
 
 
@@ -57,3 +59,16 @@ def test_equals_edit_distances(spark, monkeypatch):
         assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {k for k, _ in expected}
     assert dec.find_benchmark_items(docs, benchmark.limit(0)).collect() == []
     assert dec.find_benchmark_items(docs.limit(0), benchmark).collect() == []
+
+
+def test_frequent_phrases_are_counted_in_parts(monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    prose = lambda n: " ".join(rng.choice([" of the same", word(), word(), word()]) for _ in range(n))
+    known = [prose(12) for _ in range(20)]
+    items = dec.Items(list(range(20)), known, 0.1)
+    texts = pa.array([" ".join([prose(9), edited(rng, known[k], k % 3), prose(60), known[k - 1]]) for k in range(20)])
+    whole = sorted(items.search(texts))
+    assert {f[:2] for f in whole} >= {(k, i % 20) for k in range(20) for i in (k, k - 1)}
+    monkeypatch.setattr(dec, "PLACES", 50)
+    assert sorted(items.search(texts)) == whole
