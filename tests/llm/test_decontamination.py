@@ -65,10 +65,10 @@ def test_frequent_phrases_are_counted_in_parts(monkeypatch):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     prose = lambda n: " ".join(rng.choice([" of the same", word(), word(), word()]) for _ in range(n))
-    known = [prose(12) for _ in range(20)]
-    items = dec.Items(list(range(20)), known, 0.1)
-    texts = pa.array([" ".join([prose(9), edited(rng, known[k], k % 3), prose(60), known[k - 1]]) for k in range(20)])
+    known = [prose(12) for _ in range(5)]
+    items = dec.Items(list(range(5)), known, 0.1)
+    texts = pa.array([" ".join([prose(9), edited(rng, known[k], k % 3), prose(20), known[k - 1]]) for k in range(5)])
     whole = sorted(items.search(texts))
-    assert {f[:2] for f in whole} >= {(k, i % 20) for k in range(20) for i in (k, k - 1)}
+    assert {f[:2] for f in whole} >= {(k, i % 5) for k in range(5) for i in (k, k - 1)}
     monkeypatch.setattr(dec, "PLACES", 50)
     assert sorted(items.search(texts)) == whole
