@@ -179,15 +179,18 @@ def season_summary(rows: DataFrame) -> DataFrame:
 # Corrected reports
 # ----------------------------------------------------------------------------
 
-def unique_rows(rows: DataFrame) -> DataFrame:
-    """Identical rows counted once (a CSV loaded twice repeats every row)."""
-    return rows.distinct()
+def unique_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of the rows, identical rows counted once (a CSV loaded twice
+    repeats every row). A digest stands for the whole row in the shuffle."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return rows.select(*columns, digest.alias("_row")).distinct().drop("_row")
 
 
 def match_summary_corrected(rows: DataFrame) -> DataFrame:
     """One row per source file with real wicket, six and four counts and the
     full trace in delivery order (over decoded from its label, then ball)."""
-    r = unique_rows(rows).select(
+    r = unique_rows(
+        rows,
         "source_file", "season", "player_out",
         ascii_number("match_number", dtype="int").alias("mn"),
         _num("runs_total").alias("rt"), _num("runs_batter").alias("rb"),
@@ -210,9 +213,8 @@ def player_stats_corrected(rows: DataFrame) -> DataFrame:
     """Per-player match counts, bowler-credited wickets, per-match averages
     and leaders, one row per batter and one per bowler."""
     # Read by four aggregates (two reports, two leaders): deduplicated once.
-    r = checkpointed(unique_rows(rows).select("source_file", "batter", "bowler",
-                                              _num("runs_batter").alias("rb"),
-                                              credited_dismissal().alias("cd")))
+    r = checkpointed(unique_rows(rows, "source_file", "batter", "bowler",
+                                 _num("runs_batter").alias("rb"), credited_dismissal().alias("cd")))
     bat = r.groupBy("batter").agg(F.count_distinct("source_file").alias("m"),
                                   F.sum("rb").alias("runs"))
     bowl = r.groupBy("bowler").agg(F.count_distinct("source_file").alias("m"),
@@ -270,7 +272,8 @@ def _prepare_corrected(rows: DataFrame) -> DataFrame:
     """Distinct rows cut to the columns the corrected figures use. Several
     aggregates read the result, so it is deduplicated (one shuffle of the
     full rows) and checkpointed once."""
-    return checkpointed(unique_rows(rows).select(
+    return checkpointed(unique_rows(
+        rows,
         "source_file", "season", "venue", "winner", "batter", "bowler",
         _num("runs_total").alias("rt"), _num("runs_batter").alias("rb"),
         is_dismissal("player_out").alias("dis"),
@@ -351,7 +354,8 @@ def match_number_collisions(rows: DataFrame) -> DataFrame:
 
 def batter_vs_bowler(rows: DataFrame) -> DataFrame:
     """Head-to-head record of every batter against every bowler."""
-    r = unique_rows(rows).select(
+    r = unique_rows(
+        rows,
         "batter", "bowler", _num("runs_batter").alias("rb"), _num("wides").alias("wd"),
         (credited_dismissal() & (F.col("player_out") == F.col("batter"))).alias("out"))
     return r.groupBy("batter", "bowler").agg(
@@ -365,8 +369,8 @@ def batter_vs_bowler(rows: DataFrame) -> DataFrame:
 def career_batting(rows: DataFrame) -> DataFrame:
     """Career batting record per batter: matches, runs, balls, boundaries,
     dismissals (rows anywhere naming the player out), average, strike rate."""
-    u = unique_rows(rows).select("source_file", "batter", "player_out",
-                                 _num("runs_batter").alias("rb"), _num("wides").alias("wd"))
+    u = unique_rows(rows, "source_file", "batter", "player_out",
+                    _num("runs_batter").alias("rb"), _num("wides").alias("wd"))
     bat = u.groupBy("batter").agg(
         F.count_distinct("source_file").alias("matches"),
         F.sum("rb").alias("runs"),
@@ -385,7 +389,7 @@ def career_batting(rows: DataFrame) -> DataFrame:
 
 def season_top_batters(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest run scorers of each season."""
-    s = unique_rows(rows).groupBy("season", "batter").agg(
+    s = unique_rows(rows, "season", "batter", "runs_batter").groupBy("season", "batter").agg(
         F.sum(_num("runs_batter")).alias("runs"))
     return top_k_by_group(s, ["season"], "batter", "runs", k).select(
         "season", F.col("rank").cast("int"), "batter", F.col("runs").cast("long"))
@@ -393,7 +397,7 @@ def season_top_batters(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def season_top_bowlers(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` leading wicket takers of each season (bowler-credited)."""
-    s = (unique_rows(rows).where(credited_dismissal())
+    s = (unique_rows(rows.where(credited_dismissal()), "season", "bowler")
          .groupBy("season", "bowler").agg(F.count(F.lit(1)).alias("wickets")))
     return top_k_by_group(s, ["season"], "bowler", "wickets", k).select(
         "season", F.col("rank").cast("int"), "bowler", F.col("wickets").cast("long"))
@@ -401,7 +405,8 @@ def season_top_bowlers(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def extras_by_season(rows: DataFrame) -> DataFrame:
     """Extras conceded per season, split by kind."""
-    s = unique_rows(rows).groupBy("season").agg(
+    extras = unique_rows(rows, "season", "wides", "noballs", "legbyes", "byes", "runs_extras")
+    s = extras.groupBy("season").agg(
         F.sum(_num("wides")).alias("wides"),
         F.sum(_num("noballs")).alias("noballs"),
         F.sum(_num("legbyes")).alias("legbyes"),
@@ -416,7 +421,7 @@ def extras_by_season(rows: DataFrame) -> DataFrame:
 
 def dismissal_kinds_by_season(rows: DataFrame) -> DataFrame:
     """Dismissals per season and kind, with the kind's share of the season."""
-    s = (unique_rows(rows).where(is_dismissal("player_out"))
+    s = (unique_rows(rows.where(is_dismissal("player_out")), "season", "kind")
          .groupBy("season", "kind").agg(F.count(F.lit(1)).alias("dismissals")))
     season_total = F.sum("dismissals").over(Window.partitionBy("season"))
     return s.select("season", "kind", "dismissals",
@@ -425,8 +430,8 @@ def dismissal_kinds_by_season(rows: DataFrame) -> DataFrame:
 
 def bowler_economy_by_season(rows: DataFrame) -> DataFrame:
     """Legal balls, runs conceded and economy per season and bowler."""
-    r = unique_rows(rows).select("season", "bowler", _num0("runs_batter").alias("rb"),
-                                 _num0("wides").alias("wd"), _num0("noballs").alias("nb"))
+    r = unique_rows(rows, "season", "bowler", _num0("runs_batter").alias("rb"),
+                    _num0("wides").alias("wd"), _num0("noballs").alias("nb"))
     s = r.groupBy("season", "bowler").agg(
         _count_if((F.col("wd") == 0) & (F.col("nb") == 0)).alias("balls"),
         F.sum(F.col("rb") + F.col("wd") + F.col("nb")).alias("runs_conceded"))
