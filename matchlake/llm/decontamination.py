@@ -24,6 +24,8 @@ Q = 8
 ITEM_CHARS = 4_000_000
 #: Places in items that are counted at once; frequent phrases have many.
 PLACES = 4_000_000
+#: Characters of items that are aligned side by side.
+ALIGNED_CHARS = 100_000
 _FOLD = np.arange(256, dtype=np.uint8)  # A-Z as a-z, white space as a space
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -85,16 +87,16 @@ class Items:
         hit, place, row = hit[inside], place[inside], row[inside]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for own in self._stretches(hit, self.first[place + 1] - self.first[place]):
-            for r, i, begin in self._bands(hit[own], place[own], row[own]):
-                width = int(self.edits[i]) + 1
-                edits, at = aligned(self.texts[i], text[offsets[r]:offsets[r + 1]],
-                                    begin - int(offsets[r]), 2 * width)
-                if edits <= self.edits[i]:
-                    best[r, i] = min(best.get((r, i), (edits, at)), (edits, at))
+            rows, items, begin = self._bands(hit[own], place[own], row[own])
+            edits, at = aligned([self.texts[i] for i in items], text, offsets[rows],
+                                offsets[rows + 1], begin, 2 * (self.edits[items] + 1))
+            for k in np.flatnonzero(edits <= self.edits[items]).tolist():
+                pair, found = (int(rows[k]), int(items[k])), (int(edits[k]), int(at[k]))
+                best[pair] = min(best.get(pair, found), found)
         return [(r, i, *found) for (r, i), found in best.items()]
 
-    def _bands(self, hit: np.ndarray, place: np.ndarray, row: np.ndarray) -> Iterator[tuple]:
-        """(row, item, first diagonal) of the bands that share enough sequences
+    def _bands(self, hit: np.ndarray, place: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, item and first diagonal of the bands that share enough sequences
         with an item."""
         # One entry for each place in an item with that sequence.
         times = self.first[place + 1] - self.first[place]
@@ -109,24 +111,40 @@ class Items:
         enough = np.flatnonzero(shared >= self.least[item])
         row = np.repeat(row, times)[first[enough] % max(1, len(key))]
         begin = band[enough] * (self.edits[item[enough]] + 1) - self.gap - row * self.gap
-        yield from zip(row.tolist(), item[enough].tolist(), begin.tolist())
-
-
-def aligned(item: np.ndarray, text: np.ndarray, begin: int, width: int) -> tuple[int, int]:
-    """The fewest edits that turn the item into a part of the text along the
-    diagonals ``begin`` up to ``begin + width``, and that part's diagonal."""
-    lanes = np.arange(width)
-    padded = np.full(len(item) + width, 256, np.int64)  # what lies outside matches nothing
-    low, high = max(0, begin), min(len(text), begin + len(padded))
-    if high > low:
-        padded[low - begin:high - begin] = text[low:high]
-    cost = np.zeros(width, np.int64)
-    for k, symbol in enumerate(item.tolist()):
-        new = cost + (padded[k:k + width] != symbol)
-        new[:-1] = np.minimum(new[:-1], cost[1:] + 1)  # a character of the item is missing
-        cost = np.minimum.accumulate(new - lanes) + lanes  # extra characters in the text
-    lane = int(cost.argmin())
-    return int(cost[lane]), max(0, begin + lane)
+        return row, item[enough], begin
+
+
+def aligned(items: list[np.ndarray], text: np.ndarray, low: np.ndarray, high: np.ndarray,
+            begin: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the fewest edits that turn it into a part of
+    ``text[low:high]`` along the diagonals ``begin`` up to ``begin + width``, and
+    that part's place after ``low``. Many items are aligned at once."""
+    size = np.array([len(i) for i in items], np.int64)
+    edits, at = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
+    order, done = np.argsort(-size, kind="stable"), 0  # those that end first come last
+    while done < len(order):
+        own = order[done:done + max(1, ALIGNED_CHARS // int(size[order[done]]))]
+        done += len(own)
+        longest, lanes = int(size[own[0]]), np.arange(int(width[own].max()), dtype=np.int32)
+        symbols = np.zeros((len(own), longest), np.int16)
+        for row, k in zip(symbols, own):
+            row[:size[k]] = items[k]
+        place = begin[own, None] + np.arange(longest + len(lanes))
+        inside = (place >= low[own, None]) & (place < high[own, None])
+        beside = np.full(place.shape, 256, np.int16)  # what lies outside matches nothing
+        beside[inside] = text[place[inside]]
+        closed = np.where(lanes < width[own, None], 0, 1 << 20).astype(np.int32)
+        cost = closed.copy()
+        live = np.searchsorted(-size[own], -np.arange(longest), "left")
+        for k, n in enumerate(live.tolist()):
+            new = cost[:n] + (beside[:n, k:k + len(lanes)] != symbols[:n, k, None])
+            np.minimum(new[:, :-1], cost[:n, 1:] + 1, out=new[:, :-1])  # a character of the item is missing
+            new = np.minimum.accumulate(new - lanes, axis=1) + lanes  # extra characters in the text
+            np.maximum(new, closed[:n], out=cost[:n])
+        lane = cost.argmin(axis=1)
+        edits[own] = cost[np.arange(len(own)), lane]
+        at[own] = np.maximum(0, begin[own] + lane - low[own])
+    return edits, at
 
 
 def _item_blocks(documents: DataFrame, benchmark: DataFrame, error_rate: float) -> Iterator:
