@@ -1,25 +1 @@
 """Column expressions shared by the jobs."""
-
-from matchlake.functions.columns import (
-    ascii_number,
-    ball_token,
-    credited_to_bowler,
-    is_dismissal,
-    join_names,
-    number_or_zero,
-    over_label,
-    over_number_from_label,
-    season_year,
-)
-
-__all__ = [
-    "ascii_number",
-    "ball_token",
-    "credited_to_bowler",
-    "is_dismissal",
-    "join_names",
-    "number_or_zero",
-    "over_label",
-    "over_number_from_label",
-    "season_year",
-]
