@@ -27,12 +27,23 @@ class Rule:
     least: int = 0
 
 
+#: What stands between the lines of a key: white space, also written as \n, quotes, and marks of comments or replies.
+_GAP = r"""(?:[\s"'`>#*,;|]|\\[nrt]?|\+\s)*+"""
+#: A private key from its first line to its last. Without a last line it ends with its body: headers, long lines of
+#: base64 and a shorter one, or what the text's end has left of it.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z]+-[A-Za-z]+:\x20*[^\s\\]+)*+(?:{_GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+    rf"(?:{_GAP}(?:[A-Za-z0-9+/]{{4}}){{0,3}}+(?:[A-Za-z0-9+/]{{2,3}}={{1,2}}|(?<=[A-Za-z0-9+/]{{4}}))(?![A-Za-z0-9+/=]))?"
+    rf"(?:{_GAP}[A-Za-z0-9+/]++={{0,2}}$)?"
+    rf"|{_GAP}[A-Za-z0-9+/]++={{0,2}}$)?")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*"""
                    r"""["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
