@@ -122,11 +122,14 @@ def first_label(block: Block) -> bool | None:
 
 def labels(found: list[Block]) -> list[bool]:
     """Second pass: undecided blocks take the label of the nearest decided
-    block; content wins if two are as near. On pages with an article, nothing
-    outside is content, and undecided blocks inside are."""
+    block; content wins if two are as near. If most of the content lies in
+    articles, nothing outside is content, and undecided blocks inside are."""
     first = [first_label(b) for b in found]
-    if any(b.main for b in found):
-        return [b.main > 0 and label is not False for b, label in zip(found, first)]
+    inside, outside = (sum(len(b.text) for b, label in zip(found, first) if label and (b.main > 0) == held)
+                       for held in (True, False))
+    articles = {b.main for b, label in zip(found, first) if b.main and (label or not inside and label is None)}
+    if articles and inside >= outside:
+        return [b.main in articles and label is not False for b, label in zip(found, first)]
     near: list[tuple[int, bool] | None] = [None] * len(found)  # distance, not content
     for order in (range(len(found)), reversed(range(len(found)))):
         last = None

@@ -20,6 +20,17 @@ def test_pages_without_an_article_element():
     assert main_text(f"<div><a href=1>One</a> <a href=2>Two</a></div><p>{PROSE}") == PROSE
 
 
+def test_articles_beside_the_main_text():
+    text = f"<div class=entry-content><h2>Head</h2><p>{PROSE}</p><p>{PROSE}</p><p>End</p></div>"
+    kept = f"Head {PROSE} {PROSE} End"
+    assert main_text(f'{text}<article class="comment-body"><p>{PROSE}</p><p>Me too</p></article>') == kept
+    assert main_text(f"{text}<aside><article>{PROSE}</article></aside>") == kept
+    teasers = "<article><a href=1>One more story</a></article>" * 3
+    assert main_text(text + teasers) == kept
+    assert main_text(f"<article><h2>Head</h2><p>{PROSE}</p></article>{teasers}<article>Next</article>") == f"Head {PROSE}"
+    assert kept in main_text(f"{text}<article><p>{PROSE}</p></article>")
+
+
 def test_cut_and_odd_pages():
     assert main_text(f"<article><p>{PROSE}</p><p>And then &am") == f"{PROSE} And then &am"
     assert main_text(f"<article><p>{PROSE}</p><p cla") == PROSE
