@@ -43,11 +43,31 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _AROUND = frozenset("nav footer aside form menu dialog".split())
 _MAIN = frozenset(["article", "main"])
+#: A start of one of these ends an open paragraph.
+_ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
+                    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary "
+                    "table ul".split())
+#: An open paragraph or list item outside of these goes on.
+_HOLDS_P = _ENDS_P - {"p"} | {"td", "th", "caption"}
+_HOLDS_LI = _HOLDS_P - {"address", "div", "li"}
 _HINTS = re.compile(
     r"\b(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|"
     r"cookies?|consent|notice|comments?|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|social|share|"
     r"related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?![a-z])|\bhidden\b(?!\s*=\s*[\"']?false)",
     re.I)
+#: Parts of a layout, after which the element around the whole page is often named too.
+_LAYOUT = re.compile(r"(?<![a-z])(?:sidebar|menu|nav\w*|banner|masthead|footer|search|social|share)(?![a-z])", re.I)
+
+
+@dataclass
+class Part:
+    """An element named like a menu, an advert or comments. It may be that, or
+    a wrapper around the article named after something else that it holds."""
+    outer: Part | None
+    layout: bool
+    core: bool = False  # holds the page's title, main element or first article
+    prose: int = 0  # characters of content in it, going by density and length
+    around: bool = True
 
 
 @dataclass
@@ -56,6 +76,8 @@ class Block:
     linked: int
     main: int  # the article that holds the block, or 0
     around: bool  # in a menu, footer, advert or the like
+    part: Part | None
+    reads: bool | None  # content or not by its own text, or None if that does not tell
 
 
 def blocks(page: str) -> list[Block]:
@@ -63,15 +85,17 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    open_tags: list[tuple[str, int, bool]] = []  # tag, article, around
-    main, around, articles, in_link, at = 0, False, 0, 0, 0
+    open_tags: list[tuple[str, int, bool, Part | None]] = []  # tag, and what holds outside of it
+    named_parts: list[Part] = []
+    part: Part | None = None
+    main, around, articles, in_link, at, apart = 0, False, 0, 0, 0, False
 
     def flush() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 linked = len(" ".join(unescape("".join(links)).split()))
-                out.append(Block(text, linked, main, around))
+                out.append(Block(text, linked, main, around, part, reads(text, linked)))
             parts.clear()
             links.clear()
 
@@ -81,6 +105,16 @@ def blocks(page: str) -> list[Block]:
             if in_link:
                 links.append(text)
 
+    def end(name: str, holders: frozenset[str] = frozenset()) -> None:
+        nonlocal main, around, part
+        for k in range(len(open_tags) - 1, -1, -1):
+            if open_tags[k][0] == name:
+                _, main, around, part = open_tags[k]
+                del open_tags[k:]
+                return
+            if open_tags[k][0] in holders:
+                return
+
     for m in _TOKENS.finditer(page):
         add(page[at:m.start()])
         at = m.end()
@@ -90,36 +124,69 @@ def blocks(page: str) -> list[Block]:
         if not tag or tag in _INLINE:
             continue
         flush()
+        if m["close"]:
+            end(tag)
+            continue
+        if tag == "li":
+            end("li", _HOLDS_LI)
+        if tag in _ENDS_P:
+            end("p", _HOLDS_P)
         if tag in _VOID:
             continue
-        if not m["close"]:
-            open_tags.append((tag, main, around))
-            if tag in _MAIN and not main:
-                articles += 1
-                main = articles
-            around |= (tag in _AROUND or tag == "header" and not main
-                       or tag not in ("body", "html") and bool(m["rest"]) and bool(_HINTS.search(m["rest"])))
-        elif any(name == tag for name, _, _ in open_tags):
-            while True:
-                name, main, around = open_tags.pop()
-                if name == tag:
-                    break
+        open_tags.append((tag, main, around, part))
+        if tag in _MAIN and not main:
+            articles += 1
+            main = articles
+        around |= tag in _AROUND or tag == "header" and not main
+        named = _HINTS.search(m["rest"]) if m["rest"] and tag not in ("body", "html") else None
+        if named:
+            part = Part(part, bool(_LAYOUT.search(named[0])))
+            named_parts.append(part)
+        if tag in ("main", "h1") or tag == "article" and not named and not apart:
+            apart |= tag != "h1" and not part
+            own = part
+            while own and not own.core:
+                own.core, own = True, own.outer
     add(page[at:])
     flush()
+    _tell_wrappers(out, named_parts, apart)
     return out
 
 
-def first_label(block: Block) -> bool | None:
-    """Content or not, or None if the block does not tell."""
-    size = len(block.text)
-    if block.around or block.linked > LINK_SHARE * size:
+def _tell_wrappers(found: list[Block], parts: list[Part], apart: bool) -> None:
+    """A named part with most of the page's content is a wrapper if it holds the
+    title or article too, or if it is named after the layout and no article
+    lies ``apart`` from all parts. Blocks in other parts are around the text."""
+    prose = [b for b in found if b.reads and not b.around]
+    for block in prose:
+        if block.part:
+            block.part.prose += len(block.text)
+    for part in reversed(parts):
+        if part.outer:
+            part.outer.prose += part.prose
+    total = sum(len(b.text) for b in prose)
+    for part in parts:
+        wrapper = 2 * part.prose > total and (part.core or part.layout and not apart)
+        part.around = not wrapper or bool(part.outer and part.outer.around)
+    for block in found:
+        block.around |= bool(block.part and block.part.around)
+
+
+def reads(text: str, linked: int) -> bool | None:
+    """Whether a text reads like content, or None if it does not tell."""
+    if linked > LINK_SHARE * len(text):
         return False
-    if size < SHORT_CHARS:
+    if len(text) < SHORT_CHARS:
         return None
-    words = [w.strip(".,;:!?\"'()*#$%&|<>").lower() for w in block.text.split()]
+    words = [w.strip(".,;:!?\"'()*#$%&|<>").lower() for w in text.split()]
     return True if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
 
+def first_label(block: Block) -> bool | None:
+    """Content or not, or None if the block does not tell."""
+    return False if block.around else block.reads
+
+
 def labels(found: list[Block]) -> list[bool]:
     """Second pass: undecided blocks take the label of the nearest decided
     block; content wins if two are as near. If most of the content lies in

@@ -31,6 +31,29 @@ def test_articles_beside_the_main_text():
     assert kept in main_text(f"{text}<article><p>{PROSE}</p></article>")
 
 
+def test_wrappers_named_after_what_they_hold():
+    side = f"<div class=sidebar><p>{PROSE}</p></div>"
+    notice = f"<div class=gdpr>{PROSE}</div>"
+    text = f"<p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p>"
+    kept = " ".join([PROSE] * 3)
+    for name in ("content-sidebar-wrap", "site has-sidebar"):
+        for tag in ("article", "main", "div"):
+            page = f"<div class='{name}'><{tag}>{text}</{tag}>{side}<div id=comments><p>{PROSE}</p></div></div>"
+            assert main_text(page) == kept
+            assert kept in main_text(notice + page)
+    assert main_text(f"<main class=has-sidebar>{text}{side}</main>") == kept
+    assert main_text(f"<div class=comments-open><h1>Title</h1>{text}{side}</div>") == f"Title {kept}"
+    assert main_text(f"<article><p>Short.</p></article>{side}") == "Short."
+    assert main_text(f"<div class=cookie-notice><p>{PROSE}</p></div>") == ""
+    assert main_text(f"<div><p>{PROSE}</p></div><div id=comments>{text}</div>") == PROSE
+
+
+def test_paragraphs_and_items_end_where_the_next_starts():
+    assert main_text(f"<article><p class=notice>{PROSE} Ad<p>{PROSE}<p>End</article>") == f"{PROSE} End"
+    assert main_text(f"<article><ul><li class=promo>Ad<ul><li>Ad</ul>Ad<li>{PROSE}</ul></article>") == PROSE
+    assert main_text(f"<div><p class=notice>Ad<div>{PROSE}</div></div>") == PROSE
+
+
 def test_cut_and_odd_pages():
     assert main_text(f"<article><p>{PROSE}</p><p>And then &am") == f"{PROSE} And then &am"
     assert main_text(f"<article><p>{PROSE}</p><p cla") == PROSE
