@@ -218,7 +218,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start", "windows")).alias("at"),
         F.count(F.lit(1)).alias("copies"), F.max("runs_there").alias("runs_there"))
 
+    # Rows without doc_id go by their texts' digests where runs are fetched.
+    unnamed = docs.where(F.col("doc_id").isNull() & F.col("text").isNotNull()).select(
+        F.sha2("text", 256).alias("doc_id"), "text")
+    any_unnamed = not unnamed.isEmpty()
+
     def with_words(which: DataFrame) -> DataFrame:
+        named = fetched(docs, which.where(F.col("at.doc_id").isNotNull()) if any_unnamed else which)
+        if not any_unnamed:
+            return named
+        places = unnamed.mapInArrow(
+            partial(_runs, window=window),
+            "anchor long, run long, doc_id string, start int, windows int, places int")
+        places = places.groupBy("anchor", "run").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"))
+        others = which.where(F.col("at.doc_id").isNull()).drop("at").join(places, ["anchor", "run"])
+        return named.unionByName(fetched(unnamed, others))
+
+    def fetched(docs: DataFrame, which: DataFrame) -> DataFrame:
         wanted = which.groupBy("at.doc_id").agg(F.collect_list(
             F.struct("anchor", "run", "at.start", "at.windows", "copies")).alias("runs"))
         # An outer join like the last one below, so that both read one shuffle

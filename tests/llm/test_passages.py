@@ -73,5 +73,17 @@ def test_repeated_and_missing_ids(spark):
         (0, 60, 0), (1, 60, 60), (1, 60, 60), (2, 1, 0)]
 
 
+@pytest.mark.parametrize("crowded", [100_000, 0])
+def test_passages_shared_only_with_rows_without_id(spark, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED_RUNS", crowded)
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    shared = words("s", 50)
+    rows = [(1, " ".join(words("a", 40) + shared + words("b", 40)), 0), (2, " ".join(words("e", 90)), 0),
+            (None, " ".join(words("c", 40) + shared + words("d", 40)), 0), (None, None, 0)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [
+        (0, 0, 0), (0, 130, 0), (1, 130, 50), (2, 90, 0)]
+
+
 def test_no_rows(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
