@@ -13,8 +13,11 @@ from matchlake.llm.main_text import extract_main_text
 from matchlake.llm.packing import pack_documents
 from matchlake.llm.passages import remove_repeated_passages
 from matchlake.llm.perplexity import judge_perplexity
+from matchlake.llm.prefix_trie import build_trie, member_digests
 from matchlake.llm.quality import judge_quality
+from matchlake.llm.resampling import resample_towards
 from matchlake.llm.secret_scan import listed, with_secrets
+from matchlake.llm.simhash import group_fingerprints
 from matchlake.llm.toxicity import score_toxicity
 
 
@@ -93,3 +96,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark."""
+    return resample_towards(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most four bits."""
+    found = group_fingerprints(table(spark, data_dir, "documents"), shingle_words=4, bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+                        .alias("fingerprint"), "component_id")
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """All openings that conversations have in common as a tree, with a digest
+    of the conversations that end at each node."""
+    trie = build_trie(turns, conversations)
+    return trie.nodes.join(member_digests(trie.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
