@@ -3,8 +3,7 @@
 Unnesting is row-local: the positioned-delivery array is built per document
 and exploded with its position, so the delivery sequence needs no window and
 no shuffle. Header filling works on one narrow row per file and is joined
-back on file name, the key the documents are already partitioned by after
-version choice, so the wide side does not move again.
+back on file name.
 """
 
 from __future__ import annotations
@@ -135,7 +134,18 @@ def deliveries_full(docs: DataFrame, filled: DataFrame | None = None) -> DataFra
     """
     filled = (filled if filled is not None else filled_headers(docs)).select(
         "file_name", F.struct("match_number", "city").alias("fill"))
-    rows = positioned(docs.join(filled, "file_name"), "doc", "fill")
+    return _full_layout(docs.join(filled, "file_name"))
+
+
+def deliveries_as_landed(docs: DataFrame) -> DataFrame:
+    """The full layout with missing match numbers and cities left missing."""
+    return _full_layout(docs.withColumn("fill", F.struct(
+        F.col("doc.info.event.match_number").alias("match_number"),
+        F.col("doc.info.city").alias("city"))))
+
+
+def _full_layout(docs: DataFrame) -> DataFrame:
+    rows = positioned(docs, "doc", "fill")
     first = F.get(F.col("d.wickets"), 0)
     cols = {
         "match_number": F.col("fill.match_number"),
@@ -261,9 +271,8 @@ def delivery_events(docs: DataFrame, *keep: str) -> DataFrame:
     """Narrow per-delivery rows for scorecards, keyed by file name first
     (``keep``: further per-document columns of ``docs`` to carry along).
 
-    Grouping and windows keyed by (file_name, ...) reuse the partitioning
-    the documents already have after version choice, so per-match figures
-    need no further shuffle. Columns: file_name, file_id, delivery_seq,
+    Per-match figures group on (file_name, ...), so each match's rows are added
+    up where its document was read before they are shuffled. Columns: file_name, file_id, delivery_seq,
     innings_no, team, over_no, ball_no, batter, bowler, non_striker,
     runs_batter, runs_total, extras_sum, extras_reported, has_wides,
     has_noballs, wides, noballs, legal, dis (dismissal structs), n_dis.

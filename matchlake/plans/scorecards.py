@@ -1,8 +1,8 @@
 """Per-innings scorecards from usable match documents.
 
-Every figure here is per match (file) and innings, so grouping and windows
-are keyed by file name first: the documents are already hash-partitioned by
-file name after version choice and no further shuffle is planned. Dismissals
+Every figure here is per match (file) and innings. Grouping and windows are
+keyed by file name first, so figures of one match need one shuffle at most, and
+none if the documents came by file name. Dismissals
 come from the per-delivery dismissal array (wickets entries, or the
 delivery's own kind key), so no join between deliveries and wickets is
 needed.

@@ -4,10 +4,9 @@ A *landing* is one arrival of a file (name, modification time, size, text).
 The same name can land several times; the version that counts is the latest
 by modification time, ties broken by the greatest text in binary order.
 
-Version choice is one shuffle keyed by file name, with map-side partial
-aggregation, so repeated landings of a name inside one input split collapse
-before they cross the network. Everything after it (parsing, classification,
-flattening) is row-local.
+Version choice looks at names and times first and reads the texts once,
+without moving them. Everything after it (parsing, classification, flattening)
+is row-local.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import types as T
 
 from matchlake.functions.columns import ascii_number
 from matchlake.schemas import MATCH_DOCUMENT
+from matchlake.session import checkpointed
+from matchlake.sources.tables import spread
 
 REASONS = ("bad_name", "bad_json", "no_deliveries", "bad_delivery")
 
@@ -42,26 +43,34 @@ def file_id(name: str = "file_name") -> Column:
 
 
 def chosen_versions(landings: DataFrame) -> DataFrame:
-    """One row per file name: the version that counts, plus landing counts.
+    """One row per file name: the version that counts (file_name, modified_at,
+    size_bytes, content).
 
-    Columns: file_name, modified_at, size_bytes, content, landings,
-    first_modified_at. Names that landed once, nearly all of them, pass as they
-    are; only the texts of the others are compared.
+    Which landings count is found from names and times alone; that table
+    holds only the names that landed more than once and is stored. The texts
+    are then read once, and each row is kept or dropped where it is. Texts are
+    compared only where several landings of a name share the latest time.
     """
-    repeated = (landings.groupBy("file_name").agg(F.count(F.lit(1)).alias("landings"))
-                .where("landings > 1").select("file_name"))
-    once = (landings.join(repeated, "file_name", "left_anti")
-            .select("file_name", "modified_at", "size_bytes", "content",
-                    F.lit(1).cast("long").alias("landings"),
-                    F.col("modified_at").alias("first_modified_at")))
-    return once.unionByName(
-        landings.join(repeated, "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(F.max(F.struct("modified_at", "content", "size_bytes")).alias("v"),
-             F.count(F.lit(1)).alias("landings"),
-             F.min("modified_at").alias("first_modified_at"))
-        .select("file_name", "v.modified_at", "v.size_bytes", "v.content",
-                "landings", "first_modified_at"))
+    columns = ["file_name", "modified_at", "size_bytes", "content"]
+    repeated = checkpointed(
+        landings.groupBy("file_name", "modified_at").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("file_name").agg(F.max(F.struct("modified_at", "n")).alias("top"),
+                                  F.sum("n").alias("landings"))
+        .where("landings > 1")
+        .select("file_name", F.col("top.modified_at").alias("latest"),
+                (F.col("top.n") > 1).alias("tied")))
+    newest = (landings.join(repeated, "file_name", "left")
+              .where(F.col("tied").isNull()
+                     | ~F.col("tied") & F.col("modified_at").eqNullSafe(F.col("latest")))
+              .select(*columns))
+    ties = repeated.where("tied").select("file_name", F.col("latest").alias("modified_at"))
+    if ties.isEmpty():
+        return spread(newest, "file_name", source=landings)
+    among = (landings.join(ties, ["file_name", "modified_at"], "left_semi")
+             .groupBy("file_name", "modified_at")
+             .agg(F.max(F.struct("content", "size_bytes")).alias("v"))
+             .select("file_name", "modified_at", "v.size_bytes", "v.content"))
+    return spread(newest.unionByName(checkpointed(among)), "file_name", source=landings)
 
 
 def first_versions(landings: DataFrame) -> DataFrame:

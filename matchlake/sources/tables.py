@@ -35,17 +35,18 @@ def delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 SPREAD_FACTOR = 8
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
     """``df`` spread over more partitions when its scan yields fewer splits
     than the cluster has cores, for CPU-heavy row-local work (text
     splitting) that comes before any shuffle. A large input already scans as
     many splits and is returned as it is; a smaller one is redistributed
     over at most as many partitions as the cores, and at most
-    ``SPREAD_FACTOR`` per split it scans as."""
+    ``SPREAD_FACTOR`` per split it scans as; by ``keys`` if there are any.
+    ``source`` is the scan whose splits count, ``df`` itself by default."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
+    current = (df if source is None else source).rdd.getNumPartitions()
     wanted = min(cores, current * SPREAD_FACTOR)
-    return df.repartition(wanted) if wanted > current else df
+    return df.repartition(wanted, *keys) if wanted > current else df
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

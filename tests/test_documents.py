@@ -78,3 +78,10 @@ def test_text_after_a_document_is_not_json(spark):
         "file_name string, modified_at timestamp, size_bytes long, content string")
     got = {r.file_name[0]: r.reason for r in landing.rejected_files(landed).collect()}
     assert got == {"1": "no_deliveries", "2": "bad_json", "3": "bad_json", "4": "bad_json", "5": "no_deliveries"}
+
+
+def test_texts_are_read_once(spark, sf001):
+    """Choosing versions scans the landed texts once."""
+    plan = queries.innings_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [part for part in plan.split("FileScan parquet")[1:] if "content:string" in part]
+    assert len(scans) == 1 and plan.count("FileScan parquet") <= 2

@@ -108,3 +108,62 @@ def test_files_enter_quarantine_once(spark, inputs):
     job.catch_up()
     names = [r.file_name for r in job.quarantine().collect()]
     assert names and len(names) == len(set(names))
+
+
+def test_files_are_visible_once_the_ledger_lists_them(spark, inputs):
+    landed, ledger, batch = inputs
+    store = fresh_dir(spark, "test_commits")
+    job = IngestJob(spark, landed, ledger, store, layout="reported", commits=3)
+    before = {r.file_name for r in ledger.collect()}
+    listed = lambda: {r.file_name for r in job.ledger().collect()} - before
+    visible = lambda: {r.file_id for r in job.deliveries().select("file_id").distinct().collect()}
+    ids = {name: i for name, i, _ in batch}
+
+    planned = job.plan()
+    next(job.commit_parts(planned))
+    job.write_deliveries(planned, 2)        # stopped before these were recorded
+    assert 0 < len(listed()) < len(batch)
+    assert visible() == {ids[name] for name in listed()}
+
+    again = IngestJob(spark, landed, ledger, store, layout="reported", commits=3)
+    again.catch_up()
+    assert listed() == set(ids) and visible() == set(ids.values())
+    assert again.ledger().count() == ledger.count() + len(batch)
+    keys = again.deliveries().select("file_id", "delivery_seq")
+    assert keys.count() == keys.distinct().count()
+
+
+def test_changed_files_are_replaced_as_a_whole(spark, inputs):
+    """Made-up re-landings: one file loses its second innings, one turns into
+    broken text, one lands again unchanged."""
+    import json
+
+    landed, _, _ = inputs
+    base = landed.where(F.col("content") != "").toPandas()
+    _, usable = bf.classify(base)
+    store, nothing = fresh_dir(spark, "test_reread"), spark.createDataFrame([], LEDGER)
+    first = IngestJob(spark, landed, nothing, store, at=F.lit(dt.datetime(2030, 1, 1)))
+    first.run()
+    assert first.reread_changed().count() == 0
+    (short, _, doc), (broken, broken_id, _), (same, _, whole) = usable[:3]
+    doc = {**doc, "innings": doc["innings"][:1]}
+    later = dt.datetime(2030, 1, 2)
+    changes = [(short, later, 1, json.dumps(doc)), (broken, later, 1, '{"info": '),
+               (same, later, 1, json.dumps(whole))]
+    now = landed.unionByName(spark.createDataFrame(changes, LANDING))
+    job = IngestJob(spark, now, nothing, store, at=F.lit(dt.datetime(2030, 1, 3)))
+
+    _, after = bf.classify(now.toPandas())
+    reread = bf.deliveries_full(after)
+    reread = reread[reread.file_id.isin([i for n, i, _ in after if n in (short, same)])]
+    got = job.reread_changed().select("file_id", "delivery_seq", *FULL_LAYOUT).toPandas()
+    assert diff(got, reread[list(got.columns)]) == []
+
+    kept = bf.deliveries_full(usable)
+    kept = kept[~kept.file_id.isin(reread.file_id)]
+    assert broken_id in set(kept.file_id)
+    sizes = lambda *frames: {k: v for f in frames for k, v in f.groupby("file_id").size().items()}
+    assert sizes(job.deliveries().select("file_id").toPandas()) == sizes(kept, reread)
+    assert [r.reason for r in job.quarantine().where(F.col("modified_at") == later).collect()] == [
+        "bad_json"]
+    assert job.reread_changed().count() == 0
