@@ -256,7 +256,8 @@ def _season_figures_corrected(r: DataFrame, group: str) -> DataFrame:
         _count_if(F.col("rb") == 4).alias("total_4"),
     )
     venue = leader_by_group(
-        r.groupBy(group, "venue").agg(F.count_distinct("source_file").alias("s")),
+        r.where("venue IS NOT NULL").groupBy(group, "venue")
+        .agg(F.count_distinct("source_file").alias("s")),
         [group], "venue", "s", "most_popular_venue")
     scorer = leader_by_group(
         r.groupBy(group, "batter").agg(F.sum("rb").alias("s")),
@@ -284,7 +285,22 @@ def _prepare_corrected(rows: DataFrame) -> DataFrame:
 def season_summary_corrected(rows: DataFrame) -> DataFrame:
     """Per raw season: matches are source files, wickets are dismissals,
     winners count only when one of the teams, leaders within the season."""
-    fig = _season_figures_corrected(_prepare_corrected(rows), "season")
+    return _season_rows(_prepare_corrected(rows))
+
+
+def season_summary_of_deliveries(deliveries: DataFrame) -> DataFrame:
+    """``season_summary_corrected`` over typed deliveries of the full layout
+    with their file_id: every row counts and a match is one file. Files without
+    a season are left out."""
+    return _season_rows(checkpointed(deliveries.where("season IS NOT NULL").select(
+        F.col("file_id").alias("source_file"), "season", "venue", "winner", "batter", "bowler",
+        F.col("runs_total").cast("long").alias("rt"), F.col("runs_batter").cast("long").alias("rb"),
+        is_dismissal("player_out").alias("dis"), credited_dismissal().alias("cd"),
+        F.array_contains(F.split("teams", ",", -1), F.col("winner")).alias("winner_is_team"))))
+
+
+def _season_rows(r: DataFrame) -> DataFrame:
+    fig = _season_figures_corrected(r, "season")
     return fig.select(
         "season",
         season_year("season").alias("season_year"),

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
-from matchlake.plans import combined, results, scorecards
+from matchlake.plans import combined, forecast, ratings, results, scorecards, store_repair
 from matchlake.schemas import FULL_LAYOUT
 from matchlake.session import fresh_dir
-from matchlake.sources import csv_text, landing, ledger, tables, writers
+from matchlake.sources import csv_text, landing, ledger, ledger_files, tables, writers
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,11 @@ def over_by_over_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.over_by_over_runs(_docs(spark, data_dir))
 
 
+def innings_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every over, a forecast of the total the innings will reach."""
+    return forecast.innings_total_forecast(_docs(spark, data_dir))
+
+
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and deliveries of each partnership, split at every dismissal."""
     return scorecards.partnerships(_docs(spark, data_dir))
@@ -193,6 +198,14 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.pending_files(tables.landings(spark, data_dir), tables.ledger(spark, data_dir))
 
 
+def ledger_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the files just finished to the ledger files and read these back."""
+    folder = fresh_dir(spark, "ledger_files")
+    ledger_files.write_ledger_files(ledger_files.with_finished(
+        tables.ledger_files(spark, data_dir), tables.finished_files(spark, data_dir)), folder)
+    return ledger_files.ledger_file_entries(ledger_files.read_ledger_files(spark, folder))
+
+
 def changed_after_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledgered files that landed again or changed after being processed."""
     return ledger.changed_after_processing(tables.landings(spark, data_dir),
@@ -342,28 +355,46 @@ def approx_top_run_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.approx_top_run_scorers(_rows(spark, data_dir))
 
 
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batters and bowlers by runs per ball, adjusted for their opponents."""
+    return ratings.player_ratings(_rows(spark, data_dir))
+
+
+def delivery_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined table without repeated rows and with one spelling for each
+    player, written as a new snapshot."""
+    path = writers.publish_snapshot(spark, store_repair.repaired_deliveries(_rows(spark, data_dir)),
+                                    fresh_dir(spark, "delivery_rows"))
+    return spark.read.parquet(path)
+
+
 # -- incremental ingest --------------------------------------------------------
 
-def _ingest(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+def _ingest_job(spark: SparkSession, data_dir: str, layout: str, commits: int = 1):
     from matchlake.jobs.ingest import IngestJob
-    job = IngestJob(spark, tables.landings(spark, data_dir), tables.ledger(spark, data_dir),
-                    fresh_dir(spark, f"ingest_{layout}"), layout=layout)
-    return job.run()
+    return IngestJob(spark, tables.landings(spark, data_dir), tables.ledger(spark, data_dir),
+                     fresh_dir(spark, f"ingest_{layout}"), layout=layout, commits=commits)
 
 
 def ingest_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files not yet in the ledger into the full layout."""
-    return _ingest(spark, data_dir, "full")
+    return _ingest_job(spark, data_dir, "full").run()
 
 
 def ingest_new_matches_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files not yet in the ledger into the basic layout."""
-    return _ingest(spark, data_dir, "basic")
+    return _ingest_job(spark, data_dir, "basic").run()
 
 
 def ingest_new_matches_reported(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest files not yet in the ledger into the reported layout."""
-    return _ingest(spark, data_dir, "reported")
+    """Ingest files not yet in the ledger into the reported layout; files enter
+    the ledger in four steps, as they complete."""
+    return _ingest_job(spark, data_dir, "reported", commits=4).run()
+
+
+def reread_changed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read processed files that landed again and replace their deliveries."""
+    return _ingest_job(spark, data_dir, "full").reread_changed()
 
 
 # -- season report table -----------------------------------------------------
@@ -372,8 +403,26 @@ def season_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert corrected per-year figures into the season report (new snapshot)."""
     from matchlake.jobs.season_report import upsert_season_report
     figures = combined.season_year_figures_corrected(_rows(spark, data_dir))
-    return upsert_season_report(spark, figures, tables.season_report(spark, data_dir),
-                                fresh_dir(spark, "season_report"))
+    root = fresh_dir(spark, "season_report")
+    return upsert_season_report(spark, figures, tables.season_report(spark, data_dir), root,
+                                table=_table_name(root))
+
+
+def season_report_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season report kept current over two ingest runs: the files in the
+    ledger first, then all."""
+    from matchlake.jobs.season_report import keep_season_report
+    docs = _docs(spark, data_dir)
+    others = ledger.unprocessed(docs.select("file_name"), tables.ledger(spark, data_dir))
+    root = fresh_dir(spark, "season_report")
+    for seen in (docs.join(others, "file_name", "left_anti"), docs):
+        report = keep_season_report(spark, flatten.deliveries_as_landed(seen), _table_name(root), root)
+    return report
+
+
+def _table_name(folder: str) -> str:
+    """A catalog table named after a run's folder."""
+    return folder.rsplit("/", 1)[-1].replace("-", "_")
 
 
 def season_report_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,13 @@ def read_database_table(spark: SparkSession, url: str, table: str,
     return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions or spark.sparkContext.defaultParallelism,
                            properties=properties or {})
+
+
+def ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger files of all landing folders: ledger_id, content."""
+    return read_table(spark, data_dir, "ledger_files")
+
+
+def finished_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match files the latest run finished: ledger_id, file_name, finished_at."""
+    return read_table(spark, data_dir, "finished_files")
