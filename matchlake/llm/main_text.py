@@ -2,7 +2,8 @@
 
 A page is cut into text blocks. The first pass decides blocks by the parts of
 the page they lie in, their length, the share of their characters in links and
-the share of stop words. In the second pass, blocks that are too short or too
+the share of stop words. Where hardly any long text has stop words, the page is
+in another language and length and links decide alone. In the second pass, blocks that are too short or too
 unusual to tell take the label of the nearest decided block beside them.
 """
 
@@ -31,6 +32,9 @@ al como con cuando del el ella es esta este ha las lo los más muy no para pero
 SHORT_CHARS = 70
 STOP_SHARE = 0.15
 LINK_SHARE = 0.4
+#: The least share of a page's long texts with enough stop words, for stop
+#: words to say anything about the page.
+KNOWN_SHARE = 0.25
 
 _SKIPPED = ("head|script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|button")
 _TOKENS = re.compile(
@@ -50,11 +54,14 @@ _ENDS_P = frozenset("address article aside blockquote center dd details dialog d
 #: An open paragraph or list item outside of these goes on.
 _HOLDS_P = _ENDS_P - {"p"} | {"td", "th", "caption"}
 _HOLDS_LI = _HOLDS_P - {"address", "div", "li"}
-_HINTS = re.compile(
-    r"\b(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|"
-    r"cookies?|consent|notice|comments?|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|social|share|"
-    r"related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?![a-z])|\bhidden\b(?!\s*=\s*[\"']?false)",
-    re.I)
+_NAMES = (r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|respond|sidebar|menu|"
+          r"nav\w*|breadcrumbs?|footer|masthead|social|share|related|newsletter|subscribe|popup|modal|complementary|"
+          r"contentinfo|search)(?![a-z])")
+_HINTS = re.compile(rf"\b(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?{_NAMES}"
+                    r"|(?<![\w-])(?:visually-)?hidden(?![\w-])(?!\s*=\s*[\"']?false)", re.I)
+_ALL_NAMES = re.compile(rf"{_NAMES}|(?<![\w-])(?:visually-)?hidden(?![\w-])", re.I)
+#: Hints that sections of an article are also named after ("social-science").
+_ORDINARY = frozenset(["menu", "related", "search", "share", "social"])
 #: Parts of a layout, after which the element around the whole page is often named too.
 _LAYOUT = re.compile(r"(?<![a-z])(?:sidebar|menu|nav\w*|banner|masthead|footer|search|social|share)(?![a-z])", re.I)
 
@@ -65,6 +72,7 @@ class Part:
     a wrapper around the article named after something else that it holds."""
     outer: Part | None
     layout: bool
+    section: bool  # within an article, and named by a word that may mean its subject
     core: bool = False  # holds the page's title, main element or first article
     prose: int = 0  # characters of content in it, going by density and length
     around: bool = True
@@ -140,7 +148,8 @@ def blocks(page: str) -> list[Block]:
         around |= tag in _AROUND or tag == "header" and not main
         named = _HINTS.search(m["rest"]) if m["rest"] and tag not in ("body", "html") else None
         if named:
-            part = Part(part, bool(_LAYOUT.search(named[0])))
+            part = Part(part, bool(_LAYOUT.search(named[0])),
+                        main > 0 and _ORDINARY.issuperset(map(str.lower, _ALL_NAMES.findall(m["rest"]))))
             named_parts.append(part)
         if tag in ("main", "h1") or tag == "article" and not named and not apart:
             apart |= tag != "h1" and not part
@@ -149,14 +158,26 @@ def blocks(page: str) -> list[Block]:
                 own.core, own = True, own.outer
     add(page[at:])
     flush()
+    _read_by_length(out)
     _tell_wrappers(out, named_parts, apart)
     return out
 
 
+def _read_by_length(found: list[Block]) -> None:
+    """Let all long texts without many links read as content if hardly any of
+    them has stop words."""
+    long = [b for b in found if b.reads is not False and len(b.text) >= SHORT_CHARS]
+    size = lambda some: sum(len(b.text) for b in some)
+    if size(b for b in long if b.reads) < KNOWN_SHARE * size(long):
+        for block in long:
+            block.reads = True
+
+
 def _tell_wrappers(found: list[Block], parts: list[Part], apart: bool) -> None:
     """A named part with most of the page's content is a wrapper if it holds the
     title or article too, or if it is named after the layout and no article
-    lies ``apart`` from all parts. Blocks in other parts are around the text."""
+    lies ``apart`` from all parts. A section of an article stays if it holds
+    content. Blocks in other parts are around the text."""
     prose = [b for b in found if b.reads and not b.around]
     for block in prose:
         if block.part:
@@ -167,7 +188,7 @@ def _tell_wrappers(found: list[Block], parts: list[Part], apart: bool) -> None:
     total = sum(len(b.text) for b in prose)
     for part in parts:
         wrapper = 2 * part.prose > total and (part.core or part.layout and not apart)
-        part.around = not wrapper or bool(part.outer and part.outer.around)
+        part.around = not (wrapper or part.section and part.prose) or bool(part.outer and part.outer.around)
     for block in found:
         block.around |= bool(block.part and block.part.around)
 

@@ -54,6 +54,28 @@ def test_paragraphs_and_items_end_where_the_next_starts():
     assert main_text(f"<div><p class=notice>Ad<div>{PROSE}</div></div>") == PROSE
 
 
+def test_languages_without_known_stop_words():
+    notice = f"<div><p>{PROSE}</p></div>"
+    for text in ("Это было лучшее из всех времён, это было худшее из всех времён, и весь город знал об этом." * 3,
+                 "これは最良の時代であり、最悪の時代でもあった。" * 20,
+                 "Era il migliore dei tempi, era il peggiore dei tempi, e tutti nella città lo sapevano bene." * 4):
+        body = f"<h1>!</h1><p>{text}</p><p>{text}</p><p>Fin</p>"
+        kept = f"! {text} {text} Fin"
+        assert main_text(f"<ul><li><a href=/>{text}</a></ul><div>{body}</div><div class=footer>{text}</div>") == kept
+        assert main_text(f"<article>{body}</article>") == kept
+        assert kept in main_text(f"<div>{body}</div>{notice}")
+
+
+def test_sections_named_like_parts_of_a_layout():
+    for name in ("overflow-hidden", "social-science", "search-for-life", "related", "menu-of-the-day"):
+        page = f"<article><h1>A</h1><p>{PROSE}</p><section class={name}><h2>B</h2><p>{PROSE}</p></section></article>"
+        assert main_text(page) == f"A {PROSE} B {PROSE}"
+    for name in ("comments", "ad", "cookie-notice", "hidden", "share comments", "visually-hidden"):
+        page = f"<article><p>{PROSE}</p><section class='{name}'><h2>B</h2><p>{PROSE}</p></section></article>"
+        assert main_text(page) == PROSE
+    assert main_text(f"<article><p>{PROSE}</p><div class=social>Share this</div></article>") == PROSE
+
+
 def test_cut_and_odd_pages():
     assert main_text(f"<article><p>{PROSE}</p><p>And then &am") == f"{PROSE} And then &am"
     assert main_text(f"<article><p>{PROSE}</p><p cla") == PROSE
