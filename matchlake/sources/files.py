@@ -9,6 +9,8 @@ library runs on files as well as on tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,14 @@ from matchlake.schemas import LEDGER
 LEDGER_FILE_COLUMNS = ("file name", "process time")
 
 
-def landing_rows(text_files: DataFrame) -> DataFrame:
-    """Landing rows from a whole-text file scan (batch or streaming): base
-    file name, modification time, size in bytes and the whole text."""
+def landing_rows(text_files: DataFrame, folder: str) -> DataFrame:
+    """Landing rows from a whole-text file scan of ``folder`` (batch or
+    streaming): file name, modification time, size in bytes and the whole text.
+    The name of a file in a subfolder starts with the subfolder's."""
+    root = re.sub(r"^[a-z]+:/+", "/", folder.rstrip("/"))
+    inner = F.regexp_extract("_metadata.file_path", rf"^(?:[a-z0-9]+:)?/*{re.escape(root)}/+(.*/)", 1)
     return text_files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.concat(inner, F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("content"))

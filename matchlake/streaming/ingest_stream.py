@@ -46,17 +46,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                           archive_dir: str | None = None) -> DataFrame:
-    """Streaming DataFrame of landed ``*.json`` files: file_name,
-    modified_at, size_bytes, content (one row per file)."""
+    """Streaming DataFrame of landed ``*.json`` files, those in subfolders
+    included: file_name, modified_at, size_bytes, content (one row per file)."""
     reader = (spark.readStream.format("text")
               .option("wholetext", "true")
               .option("pathGlobFilter", "*.json")
+              .option("recursiveFileLookup", "true")
               .option("maxFileAge", _MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return files.landing_rows(reader.load(folder))
+    return files.landing_rows(reader.load(folder), folder)
 
 
 def ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
@@ -98,6 +99,15 @@ def stored(spark: SparkSession, store: str, part: str) -> DataFrame | None:
     return None if df is None else df.drop("batch")
 
 
+def stored_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """All deliveries that ingest runs have stored; none before the first."""
+    found = stored(spark, store, "deliveries")
+    if found is not None:
+        return found
+    nothing = landing.parse_and_classify(spark.createDataFrame([], LANDING))
+    return flatten.deliveries_reported(nothing)
+
+
 # -- landing records ---------------------------------------------------------
 
 def landing_record_stream(spark: SparkSession, folder: str,

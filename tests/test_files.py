@@ -62,3 +62,23 @@ def test_ledger_file_round_trip(spark, small, tmp_path):
     assert back.count() == stored.count() + 3
     assert stored.exceptAll(back).count() == 0
     assert sorted(os.listdir(folder))
+
+
+def test_stream_takes_files_in_subfolders_and_may_find_none(spark, tmp_path):
+    """Made-up landings: one in a subfolder, whose name is no match number."""
+    from matchlake.jobs.ingest import empty_ledger
+    from matchlake.streaming import ingest_stream as stream
+
+    landing, store = tmp_path / "landing", f"{tmp_path}/store"
+    landing.mkdir()
+    run = lambda: stream.ingest_stream(spark, str(landing), store, f"{tmp_path}/checkpoint",
+                                       empty_ledger(spark))
+    run()
+    assert stream.stored_deliveries(spark, store).collect() == []
+    (landing / "old").mkdir()
+    (landing / "old" / "12.json").write_text("{}")
+    (landing / "13.json").write_text("{")
+    run()
+    refused = {r.file_name: r.reason for r in stream.stored(spark, store, "quarantine").collect()}
+    assert refused == {"old/12.json": "bad_name", "13.json": "bad_json"}
+    assert stream.stored_deliveries(spark, store).collect() == []
