@@ -116,6 +116,32 @@ def player_stats(rows: DataFrame) -> DataFrame:
     matches_overall = r.select(F.count_distinct("k")).scalar()
     bat = r.groupBy("batter").agg(F.count_distinct("k").alias("m"), F.sum("rb").alias("runs"))
     bowl = r.groupBy("bowler").agg(F.count(F.lit(1)).alias("w"))
+    return _player_rows(bat, bowl, matches_overall)
+
+
+#: Compares names as the project's database does: letters by their base form,
+#: whatever their case and accents.
+SAME_NAME = "UNICODE_CI_AI"
+
+
+def player_stats_collated(rows: DataFrame) -> DataFrame:
+    """``player_stats`` where names that differ only in case or accents are one
+    player, shown under the spelling that most of the player's rows have."""
+    r = rows.select("batter", "bowler", literal_match_key().alias("k"),
+                    _num0("runs_batter").alias("rb"))
+
+    def players(role: str, *figures: Column) -> DataFrame:
+        named = r.withColumn("player", F.collate(role, SAME_NAME))
+        shown = leader_by_group(named.groupBy("player", role).agg(F.count(F.lit(1)).alias("n")),
+                                ["player"], role, "n", role)
+        return named.groupBy("player").agg(*figures).join(shown, "player").drop("player")
+
+    bat = players("batter", F.count_distinct("k").alias("m"), F.sum("rb").alias("runs"))
+    bowl = players("bowler", F.count(F.lit(1)).alias("w"))
+    return _player_rows(bat, bowl, r.select(F.count_distinct("k")).scalar())
+
+
+def _player_rows(bat: DataFrame, bowl: DataFrame, matches_overall: Column) -> DataFrame:
     best_bat = overall_leader(bat, "batter", "runs")
     best_bowl = overall_leader(bowl, "bowler", "w")
     null_long, null_double, null_text = (F.lit(None).cast("long"), F.lit(None).cast("double"),

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
-from matchlake.plans import combined, forecast, ratings, results, scorecards, store_repair
+from matchlake.plans import (combined, forecast, ratings, results, scorecards, standings,
+                             store_repair)
 from matchlake.schemas import FULL_LAYOUT
 from matchlake.session import fresh_dir
 from matchlake.sources import csv_text, landing, ledger, ledger_files, tables, writers
@@ -140,6 +141,13 @@ def team_season_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.team_season_results(_docs(spark, data_dir))
 
 
+def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team standings as they stood at the end of every month."""
+    landed = tables.landings(spark, data_dir)
+    return standings.standings_history(standings.standings_changes(landed),
+                                       landed.select(F.trunc("modified_at", "month").alias("month")))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time record between every pair of teams that met."""
     return results.head_to_head(_docs(spark, data_dir))
@@ -360,6 +368,22 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.player_ratings(_rows(spark, data_dir))
 
 
+def player_stats_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literal player report with names compared without case and accents."""
+    report = combined.player_stats_collated(_rows(spark, data_dir))
+    return writers.append_with_ids(spark, report, fresh_dir(spark, "player_stats"),
+                                   "player_id", ["player_name"])
+
+
+def single_match_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the combined table clustered by match and fetch its last match,
+    which reads a small share of the stored rows."""
+    path = fresh_dir(spark, "deliveries_by_match")
+    writers.write_clustered(_rows(spark, data_dir), path, "source_file")
+    stored = spark.read.parquet(path)
+    return combined.match_deliveries_lookup(stored, stored.agg(F.max("source_file")).first()[0] or "")
+
+
 def delivery_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table without repeated rows and with one spelling for each
     player, written as a new snapshot."""

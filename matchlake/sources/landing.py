@@ -42,34 +42,34 @@ def file_id(name: str = "file_name") -> Column:
     return ascii_number(file_stem(name), dtype="bigint")
 
 
-def chosen_versions(landings: DataFrame) -> DataFrame:
+def chosen_versions(landings: DataFrame, *within: str) -> DataFrame:
     """One row per file name: the version that counts (file_name, modified_at,
-    size_bytes, content).
+    size_bytes, content). With columns ``within``, one for each of their values.
 
     Which landings count is found from names and times alone; that table
     holds only the names that landed more than once and is stored. The texts
     are then read once, and each row is kept or dropped where it is. Texts are
     compared only where several landings of a name share the latest time.
     """
-    columns = ["file_name", "modified_at", "size_bytes", "content"]
+    keys = ["file_name", *within]
+    columns = [*keys, "modified_at", "size_bytes", "content"]
     repeated = checkpointed(
-        landings.groupBy("file_name", "modified_at").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("file_name").agg(F.max(F.struct("modified_at", "n")).alias("top"),
-                                  F.sum("n").alias("landings"))
+        landings.groupBy(*keys, "modified_at").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*keys).agg(F.max(F.struct("modified_at", "n")).alias("top"),
+                            F.sum("n").alias("landings"))
         .where("landings > 1")
-        .select("file_name", F.col("top.modified_at").alias("latest"),
-                (F.col("top.n") > 1).alias("tied")))
-    newest = (landings.join(repeated, "file_name", "left")
+        .select(*keys, F.col("top.modified_at").alias("latest"), (F.col("top.n") > 1).alias("tied")))
+    newest = (landings.join(repeated, keys, "left")
               .where(F.col("tied").isNull()
                      | ~F.col("tied") & F.col("modified_at").eqNullSafe(F.col("latest")))
               .select(*columns))
-    ties = repeated.where("tied").select("file_name", F.col("latest").alias("modified_at"))
+    ties = repeated.where("tied").select(*keys, F.col("latest").alias("modified_at"))
     if ties.isEmpty():
         return spread(newest, "file_name", source=landings)
-    among = (landings.join(ties, ["file_name", "modified_at"], "left_semi")
-             .groupBy("file_name", "modified_at")
+    among = (landings.join(ties, [*keys, "modified_at"], "left_semi")
+             .groupBy(*keys, "modified_at")
              .agg(F.max(F.struct("content", "size_bytes")).alias("v"))
-             .select("file_name", "modified_at", "v.size_bytes", "v.content"))
+             .select(*keys, "modified_at", "v.size_bytes", "v.content"))
     return spread(newest.unionByName(checkpointed(among)), "file_name", source=landings)
 
 

@@ -114,3 +114,12 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, table: str |
         else:
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return path
+
+
+def write_clustered(df: DataFrame, path: str, key: str, row_group_bytes: int = 16 << 20) -> None:
+    """Store ``df`` for reads of single ``key`` values: rows in the order of the
+    key, in small row groups with statistics and Bloom filters. A filter on the
+    key then reads the row groups that hold it and skips all others."""
+    (df.repartitionByRange(key).sortWithinPartitions(key)
+     .write.option("parquet.block.size", row_group_bytes)
+     .option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path))

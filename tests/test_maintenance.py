@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 import brute_force as bf
 from matchlake.jobs.season_report import keep_season_report
-from matchlake.plans import forecast, ratings, store_repair
+from matchlake.plans import combined, forecast, ratings, standings, store_repair
 from matchlake.schemas import FULL_LAYOUT
 from matchlake.session import fresh_dir
-from matchlake.sources import landing, ledger_files, tables
+from matchlake.sources import landing, ledger_files, tables, writers
 
 
 def delivery(**values):
@@ -161,3 +161,68 @@ def test_report_keeps_ids_and_switches_as_a_whole(spark):
     for _ in range(2):  # a further run changes nothing
         assert seen(keep(rows)) == after
     assert seen(spark.table(table)) == after
+
+
+def test_standings_of_every_month(spark, data_root):
+    """Landings of the stored table plus made-up later ones: a corrected
+    winner, a broken text and an empty file."""
+    landed = tables.landings(spark, f"{data_root}/sf0.001").toPandas()
+    _, usable = bf.classify(landed)
+    (one, _, doc), (two, _, _), (three, _, _) = usable[:3]
+    doc = json.loads(json.dumps(doc))
+    doc["info"]["outcome"] = {"winner": doc["info"]["teams"][0]}
+    end = landed.modified_at.max()
+    later = lambda days: end + pd.Timedelta(days=days)
+    more = [(one, later(40), 1, json.dumps(doc)), (two, later(40), 1, "{"), (two, later(80), 1, "{}"),
+            (three, later(80), 0, ""), (one, later(41), 1, json.dumps(doc))]
+    landed = pd.concat([landed, landed.head(3), pd.DataFrame(more, columns=landed.columns)])
+    expected = set()
+    months = landed.modified_at.dt.tz_localize(None).dt.to_period("M")
+    for month in months.unique():
+        figures = defaultdict(lambda: [0] * 6)
+        for _, _, d in bf.classify(landed[months <= month])[1]:
+            runs = Counter()
+            for _, _, team, _, _, ball in bf.positioned(d):
+                runs[team] += ball["runs"]["total"]
+            out = d["info"].get("outcome") or {}
+            for team in set(d["info"]["teams"]):
+                winner = out.get("winner")
+                own = (1, winner == team, winner not in (None, team),
+                       winner is None and out.get("result") == "tie", runs[team],
+                       sum(runs.values()) - runs[team])
+                key = (bf.s(d["info"].get("season")), team)
+                figures[key] = [a + b for a, b in zip(figures[key], own)]
+        expected |= {(month.start_time.date(), *key, *f[:4], f[0] - sum(f[1:4]), *f[4:])
+                     for key, f in figures.items()}
+    rows = spark.createDataFrame(landed)
+    got = standings.standings_history(standings.standings_changes(rows), rows.select(
+        F.trunc("modified_at", "month").alias("month"))).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_names_without_case_and_accents(spark):
+    names = ["Zoë Ray", "zoe ray", "ZOE RAY", "ZOE RAY", "Zoe Ray ", "Zoe-Ray"]
+    rows = stored(spark, [delivery(match_number=str(k % 3), batter=n, bowler=n, runs_batter="2")
+                          for k, n in enumerate(names)])
+    got = {r.player_name: tuple(r)[1:] for r in combined.player_stats_collated(rows).collect()}
+    bat = lambda m, runs: (m, runs, None, runs / m, None, "ZOE RAY (Batter)", None)
+    assert got == {
+        "ZOE RAY (Batter)": bat(3, 8), "Zoe Ray  (Batter)": bat(1, 2), "Zoe-Ray (Batter)": bat(1, 2),
+        "ZOE RAY (Bowler)": (3, None, 4, None, 4 / 3, None, "ZOE RAY (Bowler)"),
+        "Zoe Ray  (Bowler)": (3, None, 1, None, 1 / 3, None, "ZOE RAY (Bowler)"),
+        "Zoe-Ray (Bowler)": (3, None, 1, None, 1 / 3, None, "ZOE RAY (Bowler)")}
+
+
+def test_one_match_is_read_from_few_row_groups(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = tables.delivery_rows(spark, sf001)
+    writers.write_clustered(rows, f"{tmp_path}/store", "source_file", row_group_bytes=1 << 16)
+    name = rows.agg(F.max("source_file")).first()[0]
+    read = spark.read.parquet(f"{tmp_path}/store").where(F.col("source_file") == name)
+    assert read.exceptAll(rows.where(F.col("source_file") == name)).count() == 0
+    assert read.count() == rows.where(F.col("source_file") == name).count()
+    groups = [meta.row_group(k) for meta in map(pq.read_metadata, (tmp_path / "store").glob("*.parquet"))
+              for k in range(meta.num_row_groups)]
+    may = [g.num_rows for g in groups if g.column(0).statistics.min <= name <= g.column(0).statistics.max]
+    assert sum(may) < 0.3 * sum(g.num_rows for g in groups)
