@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
-from matchlake.plans import (combined, forecast, ratings, results, scorecards, standings,
-                             store_repair)
+from matchlake.plans import (audit, combined, forecast, ratings, results, scorecards,
+                             standings, store_repair)
 from matchlake.schemas import FULL_LAYOUT
 from matchlake.session import fresh_dir
 from matchlake.sources import csv_text, landing, ledger, ledger_files, tables, writers
@@ -41,6 +41,17 @@ def file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_versions(tables.landings(spark, data_dir))
 
 
+def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that landed documents hold, with types and counts."""
+    return audit.document_field_census(tables.landings(spark, data_dir))
+
+
+def match_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and runs of every match in its document, export and store."""
+    return audit.match_reconciliation(tables.landings(spark, data_dir),
+                                      tables.csv_lines(spark, data_dir), _rows(spark, data_dir))
+
+
 def deliveries_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-column full delivery layout of every usable file."""
     lands = tables.landings(spark, data_dir)
