@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from matchlake.llm.words import Words, mixed, pieces, split_words
 from matchlake.session import checkpointed
 
-#: Words with a symbol of their own; words whose counts every task holds.
-SYMBOL_WORDS, SHARED_WORDS = 768, 1 << 17
+#: Words whose counts every task holds.
+SHARED_WORDS = 1 << 17
 CLASSES, SIZE, NOISE, BATCH = 256, 16, 32, 8192
-SYMBOLS = SYMBOL_WORDS + CLASSES
 SMOOTHING = 0.1
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x1234_5678_9ABC_DEF1)
@@ -67,6 +66,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
+def symbol_words(distinct: int) -> int:
+    """How many words get a symbol of their own. It grows with the words of the
+    corpus, slowly, as tables of all pairs of symbols are held in memory: 720
+    for a hundred thousand words, 4,500 for a billion."""
+    return round(72 * max(distinct, 1) ** 0.2)
+
+
 @dataclass
 class Model:
     """``context`` (one more row for the start of a text) and ``output`` hold a
@@ -82,13 +88,22 @@ class Model:
     scale: np.ndarray
     bias: np.ndarray
 
+    @property
+    def symbols(self) -> int:
+        return len(self.output)
+
+    @property
+    def words(self) -> int:
+        """Symbols that stand for a word; the others are classes."""
+        return self.symbols - CLASSES
+
     def look_up(self, code: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count (-1 if it is not a shared word) and symbol."""
         at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
         known = self.codes[at] == code
         symbol = np.where(known, self.symbol[at], -1)
         return (np.where(known, self.counts[at], -1),
-                np.where(symbol < 0, SYMBOL_WORDS + kind, symbol))
+                np.where(symbol < 0, self.words + kind, symbol))
 
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.output, self.scale, self.bias]
@@ -102,13 +117,13 @@ class Model:
         return far, near, np.log(total).astype(np.float32)
 
 
-def _before(symbol: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two symbols in front of each token; SYMBOLS stands for none."""
-    far, near = (np.concatenate([np.full(k, SYMBOLS), symbol])[:len(symbol)] for k in (2, 1))
+def _before(symbol: np.ndarray, first: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two symbols in front of each token, or ``none``."""
+    far, near = (np.concatenate([np.full(k, none), symbol])[:len(symbol)] for k in (2, 1))
     starts = first[:-1]
-    near[starts] = far[starts] = SYMBOLS
+    near[starts] = far[starts] = none
     second = starts[np.diff(first) > 1] + 1
-    far[second] = SYMBOLS
+    far[second] = none
     return far, near
 
 
@@ -135,7 +150,8 @@ class Trainer:
 
     def learn(self, far: np.ndarray, near: np.ndarray, target: np.ndarray) -> None:
         context, output, scale, bias = self.parts
-        noise = self.random.choice(SYMBOLS, NOISE, p=self.shares)
+        symbols = self.model.symbols
+        noise = self.random.choice(symbols, NOISE, p=self.shares)
         offset = self.model.log_share + np.log(NOISE)
         a, b, own = context[far], context[near], output[target]
         guess = scale[0] * a + scale[1] * b
@@ -147,10 +163,10 @@ class Trainer:
         noisy = np.zeros_like(output)
         np.add.at(noisy, noise, fake.T @ guess)
         changes = [
-            _summed(far, scale[0] * back, SYMBOLS + 1) + _summed(near, scale[1] * back, SYMBOLS + 1),
-            _summed(target, real[:, None] * guess, SYMBOLS) + noisy,
+            _summed(far, scale[0] * back, symbols + 1) + _summed(near, scale[1] * back, symbols + 1),
+            _summed(target, real[:, None] * guess, symbols) + noisy,
             np.stack([(a * back).sum(axis=0), (b * back).sum(axis=0)]),
-            np.bincount(target, real, SYMBOLS) + np.bincount(noise, fake.sum(axis=0), SYMBOLS),
+            np.bincount(target, real, symbols) + np.bincount(noise, fake.sum(axis=0), symbols),
         ]
         for part, seen, change in zip(self.parts, self.seen, changes):
             change = (change / n).astype(np.float32)
@@ -164,7 +180,7 @@ def _trained(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
     for batch in pieces(batches, "text"):
         code, kind, first = _tokens(split_words(batch.column("text"), lower=True))
         _, target = trainer.model.look_up(code, kind)
-        far, near = _before(target, first)
+        far, near = _before(target, first, trainer.model.symbols)
         for at in range(0, len(target), BATCH):
             own = slice(at, at + BATCH)
             trainer.learn(far[own], near[own], target[own])
@@ -203,21 +219,22 @@ def _start(counts: DataFrame) -> tuple[Model, int, int]:
     for row in by_class.collect():
         total[row["class"]], words[row["class"]] = row["n"], row["words"]
     tokens, distinct = int(total.sum()), int(words.sum())
-    own = slice(0, SYMBOL_WORDS)  # these leave their classes
+    known = symbol_words(distinct)
+    symbols, own = known + CLASSES, slice(0, known)  # these leave their classes
     total -= np.bincount(kind[own], n[own], CLASSES)
     words -= np.bincount(kind[own], minlength=CLASSES)
     class_total = total + SMOOTHING * (words + 1)
-    mass = np.zeros(SYMBOLS)
+    mass = np.zeros(symbols)
     mass[:len(n[own])] = n[own]
-    mass[SYMBOL_WORDS:] = class_total
+    mass[known:] = class_total
     # Symbols for words that do not exist, as in tiny corpora, stay impossible.
     log_share = np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32)
-    symbol = np.where(np.arange(len(code)) < SYMBOL_WORDS, np.arange(len(code)), -1)
+    symbol = np.where(np.arange(len(code)) < known, np.arange(len(code)), -1)
     order = np.argsort(code)
     random = np.random.default_rng(5)
     vectors = lambda rows: random.normal(0, 0.1, (rows, SIZE)).astype(np.float32)
-    return Model(code[order], n[order], symbol[order], log_share, class_total, vectors(SYMBOLS + 1),
-                 vectors(SYMBOLS), np.ones((2, SIZE), np.float32), log_share.copy()), tokens, distinct
+    return Model(code[order], n[order], symbol[order], log_share, class_total, vectors(symbols + 1),
+                 vectors(symbols), np.ones((2, SIZE), np.float32), log_share.copy()), tokens, distinct
 
 
 def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -228,12 +245,12 @@ def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
     for batch in pieces(batches, "text"):
         code, kind, first = _tokens(split_words(batch.column("text"), lower=True))
         count, symbol = model.look_up(code, kind)
-        far, near = _before(symbol, first)
+        far, near = _before(symbol, first, model.symbols)
         bits = (by_far[far, symbol] + by_near[near, symbol] - normaliser[far, near]) / np.log(10)
         shared_word = count >= 0
         base = np.where(shared_word, np.log10(np.maximum(count, 0) + SMOOTHING), 0)
-        inner = np.where(symbol >= SYMBOL_WORDS,
-                         base - log_class[np.maximum(symbol - SYMBOL_WORDS, 0)], 0)
+        inner = np.where(symbol >= model.words,
+                         base - log_class[np.maximum(symbol - model.words, 0)], 0)
         sums = lambda x: pa.array(np.add.reduceat(x, first[:-1], dtype=np.float64))
         rare = np.flatnonzero(~shared_word)
         yield pa.RecordBatch.from_arrays([

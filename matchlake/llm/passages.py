@@ -30,9 +30,10 @@ from matchlake.session import checkpointed
 ANCHOR_WORDS = 6
 #: Words of one index; a shard is cut into indexes between anchors.
 INDEX_WORDS = 1 << 19
-#: An anchor with more runs than this is not indexed as one piece: its windows
-#: are counted by their hashes instead, which spreads it over the cluster.
-CROWDED_RUNS = 100_000
+#: An anchor whose runs have more words than this is not indexed as one piece:
+#: its windows are counted by their hashes instead, which spreads it over the
+#: cluster.
+CROWDED_WORDS = 4 * INDEX_WORDS
 _POWER = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
 
@@ -157,17 +158,19 @@ def _searched(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A row for each window of the given runs, with a hash of its words."""
+    """A row for each window of the given runs, with a hash of its words. Equal
+    windows in a row, as in a text that repeats one word, are one row."""
     for batch in batches:
         for row in range(batch.num_rows):
             codes = np.frombuffer(batch.column("words")[row].as_py(), "<u4").astype(np.uint64)
             seen = grams(mixed(codes), window).view(np.int64)
-            low = np.arange(len(seen), dtype=np.int32)
+            low = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])).astype(np.int32)
+            high = np.append(low[1:], len(seen)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.repeat(batch.column("anchor")[row], len(seen)),
-                pa.repeat(batch.column("run")[row], len(seen)),
-                pa.array(low), pa.array(low + 1), pa.array(seen),
-                pa.repeat(batch.column("copies")[row], len(seen)),
+                pa.repeat(batch.column("anchor")[row], len(low)),
+                pa.repeat(batch.column("run")[row], len(low)),
+                pa.array(low), pa.array(high), pa.array(seen[low]),
+                pa.array((high - low) * np.int64(batch.column("copies")[row].as_py())),
             ], ["anchor", "run", "low", "high", "code", "copies"])
 
 
@@ -210,13 +213,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     runs = docs.mapInArrow(
         partial(_runs, window=window),
         f"anchor long, run long, doc_id {id_type}, start int, windows int, places int")
-    often = (runs.groupBy("anchor").agg(F.sum("places").alias("runs_there"))
-             .where("runs_there > 1"))
+    often = (runs.groupBy("anchor").agg(
+        F.sum("places").alias("places_there"),
+        F.sum(F.col("windows") + (window - 1)).alias("words_there"))
+        .where("places_there > 1").drop("places_there"))
     runs = checkpointed(runs.drop("places").join(often, "anchor"))
 
     distinct = runs.groupBy("anchor", "run").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start", "windows")).alias("at"),
-        F.count(F.lit(1)).alias("copies"), F.max("runs_there").alias("runs_there"))
+        F.count(F.lit(1)).alias("copies"), F.max("words_there").alias("words_there"))
+    # Copies are indexed once, so only distinct runs make an anchor crowded.
+    own_words = F.sum(F.col("at.windows") + (window - 1))
+    crowded_anchors = checkpointed(
+        distinct.where(F.col("words_there") > CROWDED_WORDS).groupBy("anchor")
+        .agg(own_words.alias("words")).where(F.col("words") > CROWDED_WORDS).select("anchor"))
+    any_crowded = not crowded_anchors.isEmpty()
 
     # Rows without doc_id go by their texts' digests where runs are fetched.
     unnamed = docs.where(F.col("doc_id").isNull() & F.col("text").isNotNull()).select(
@@ -243,12 +254,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
             F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs").mapInArrow(
             partial(_fetched, window=window), "anchor long, run long, copies long, words binary"))
 
-    found = (with_words(distinct.where(F.col("runs_there") <= CROWDED_RUNS))
+    found = (with_words(distinct.join(crowded_anchors, "anchor", "left_anti") if any_crowded else distinct)
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(partial(_searched, window=window),
                          "anchor long, run long, low int, high int"))
-    crowded = distinct.where(F.col("runs_there") > CROWDED_RUNS)
-    if not crowded.isEmpty():
+    if any_crowded:
+        crowded = distinct.join(crowded_anchors, "anchor", "left_semi")
         windows = checkpointed(with_words(crowded).mapInArrow(
             partial(_windows, window=window),
             "anchor long, run long, low int, high int, code long, copies long"))

@@ -44,9 +44,9 @@ def corpus(seed):
     return [(i, t, 7) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("window, crowded", [(35, 100_000), (35, 3), (20, 100_000)])
+@pytest.mark.parametrize("window, crowded", [(35, 100_000), (35, 100), (20, 100_000)])
 def test_equals_all_windows_counted(spark, monkeypatch, window, crowded):
-    monkeypatch.setattr(passages, "CROWDED_RUNS", crowded)
+    monkeypatch.setattr(passages, "CROWDED_WORDS", crowded)
     rows = corpus(window)
     got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), window).collect()
     assert {r[0]: tuple(r[1:]) for r in got} == expected(rows, window)
@@ -75,7 +75,7 @@ def test_repeated_and_missing_ids(spark):
 
 @pytest.mark.parametrize("crowded", [100_000, 0])
 def test_passages_shared_only_with_rows_without_id(spark, monkeypatch, crowded):
-    monkeypatch.setattr(passages, "CROWDED_RUNS", crowded)
+    monkeypatch.setattr(passages, "CROWDED_WORDS", crowded)
     words = lambda name, n: [f"{name}{k}" for k in range(n)]
     shared = words("s", 50)
     rows = [(1, " ".join(words("a", 40) + shared + words("b", 40)), 0), (2, " ".join(words("e", 90)), 0),
@@ -85,5 +85,17 @@ def test_passages_shared_only_with_rows_without_id(spark, monkeypatch, crowded):
         (0, 0, 0), (0, 130, 0), (1, 130, 50), (2, 90, 0)]
 
 
+def test_texts_of_one_word_take_few_rows(spark):
+    """300 long texts that repeat one word, all of them repeated passages."""
+    rows = [(k, "same " * (20_000 + k), 0) for k in range(300)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {k: 20_000 + k for k in range(300)}
+
+    import pyarrow as pa
+    run = pa.RecordBatch.from_pydict({"anchor": [1], "run": [2], "copies": [1], "words": [b"abcd" * 9000]})
+    (windows,) = passages._windows(iter([run]), 35)
+    assert windows.select(["low", "high", "copies"]).to_pylist() == [{"low": 0, "high": 8966, "copies": 8966}]
+
+
 def test_no_rows(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
