@@ -17,7 +17,7 @@ from matchlake.functions.columns import NOT_BOWLER_KINDS, NOT_OUT_KINDS
 from matchlake.operators.flatten import delivery_events, wicket_details
 
 
-def _count_dismissals(exclude_kinds: list[str]):
+def count_dismissals(exclude_kinds: list[str]):
     """Per delivery: dismissals whose kind is not one of ``exclude_kinds``."""
     return F.size(F.filter("dis", lambda w: ~F.coalesce(w["kind"].isin(*exclude_kinds),
                                                         F.lit(False))))
@@ -30,7 +30,7 @@ def innings_totals(docs: DataFrame, *keep: str) -> DataFrame:
     return (ev.groupBy("file_name", "file_id", "innings_no", *keep)
             .agg(F.first("team").alias("team"),
                  F.sum("runs_total").alias("runs"),
-                 F.sum(_count_dismissals(NOT_OUT_KINDS)).alias("wickets"),
+                 F.sum(count_dismissals(NOT_OUT_KINDS)).alias("wickets"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.count_if("legal").alias("legal_balls"),
                  F.sum("extras_sum").alias("extras"))
@@ -107,7 +107,7 @@ def bowling_figures(docs: DataFrame) -> DataFrame:
     """Bowling figures per bowler and innings, with maidens."""
     ev = delivery_events(docs).withColumn(
         "conceded", F.col("runs_batter") + F.col("wides") + F.col("noballs"))
-    credited = _count_dismissals(NOT_BOWLER_KINDS)
+    credited = count_dismissals(NOT_BOWLER_KINDS)
     per_over = ev.groupBy("file_name", "file_id", "innings_no", "over_no", "bowler").agg(
         F.count_if("legal").alias("balls"),
         F.sum("conceded").alias("runs_conceded"),
@@ -144,7 +144,7 @@ def bowling_spells(docs: DataFrame) -> DataFrame:
     overs = ev.groupBy("file_name", "file_id", "innings_no", "bowler", "over_no").agg(
         F.count_if("legal").alias("balls"),
         F.sum("conceded").alias("runs_conceded"),
-        F.sum(_count_dismissals(NOT_BOWLER_KINDS)).alias("wickets"))
+        F.sum(count_dismissals(NOT_BOWLER_KINDS)).alias("wickets"))
     by_bowler = Window.partitionBy("file_name", "file_id", "innings_no", "bowler") \
         .orderBy("over_no")
     starts = F.coalesce(F.col("over_no") - F.lag("over_no").over(by_bowler) > 2, F.lit(True))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import flatten
-from matchlake.plans import (audit, combined, forecast, ratings, results, scorecards,
-                             standings, store_repair)
+from matchlake.plans import (audit, combined, forecast, par_scores, ratings, results,
+                             scorecards, standings, store_repair)
 from matchlake.schemas import FULL_LAYOUT
 from matchlake.session import fresh_dir
 from matchlake.sources import csv_text, landing, ledger, ledger_files, tables, writers
@@ -119,6 +119,12 @@ def innings_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.innings_total_forecast(_docs(spark, data_dir))
 
 
+def runs_still_to_come(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Par scores: runs a first innings still brings, by overs gone and wickets
+    lost."""
+    return par_scores.runs_still_to_come(_docs(spark, data_dir))
+
+
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and deliveries of each partnership, split at every dismissal."""
     return scorecards.partnerships(_docs(spark, data_dir))
