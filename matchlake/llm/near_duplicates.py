@@ -121,37 +121,64 @@ def _member_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
                 ], ["group", "doc_id", "shingles"])
 
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``start``, one after the other."""
+    before = np.cumsum(size) - size
+    return np.repeat(start - before, size) + np.arange(size.sum())
+
+
+def _overlaps(inside: np.ndarray, codes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many codes of each listed set are ``inside`` another one."""
+    return np.add.reduceat(inside[codes[_ranges(first, size)]], np.cumsum(size) - size, dtype=np.int64)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The root of each set's component, where two sets are linked if ``100 *
-    shared >= percent * united``. Each set is held against those not reached
-    yet, which are few after the first steps among copies."""
-    root = np.full(len(sets), -1)
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    shared >= percent * united``.
+
+    With all shingles ordered from rare to frequent, linked sets have one in
+    common among the first of each, of which there are as many as a linked set
+    may lack, and one more. So a set is held only against those listed under
+    its first shingles and not reached yet. Pages of one template, which share
+    only its frequent shingles, are not compared at all.
+    """
     size = np.array([len(s) for s in sets])
     first = np.cumsum(size) - size
-    inside = np.zeros(int(codes.max()) + 1, bool)
-    left, flat, starts = np.arange(len(sets)), codes, first
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    owner = np.repeat(np.arange(len(sets)), size)
+    codes = np.sort(owner * len(times) + rank[codes]) % len(times)
+    heads = size - (percent * size + 99) // 100 + 1
+    listed = _ranges(first, heads)
+    listed = listed[np.argsort(codes[listed], kind="stable")]
+    shingle, holder = codes[listed], owner[listed]
 
+    root = np.full(len(sets), -1)
+    inside = np.zeros(len(times), bool)
+    left = indexed = len(sets)
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
-        root[seed], waiting = seed, [seed]
-        while waiting:
-            open_now = root[left] < 0
-            if 2 * open_now.sum() <= len(left):
-                left = left[open_now]
-                if not len(left):
-                    break
-                flat = np.concatenate([codes[first[k]:first[k] + size[k]] for k in left])
-                starts = np.cumsum(size[left]) - size[left]
-                open_now = np.ones(len(left), bool)
+        root[seed], waiting, left = seed, [seed], left - 1
+        while waiting and left:
+            if 2 * left <= indexed:
+                still = root[holder] < 0
+                shingle, holder, indexed = shingle[still], holder[still], left
             one = waiting.pop()
             own = codes[first[one]:first[one] + size[one]]
+            start, end = (np.searchsorted(shingle, own[:heads[one]], side) for side in ("left", "right"))
+            near = np.unique(holder[_ranges(start, end - start)])
+            near = near[(root[near] < 0) & (100 * np.minimum(size[near], size[one])
+                                            >= percent * np.maximum(size[near], size[one]))]
+            if not len(near):
+                continue
             inside[own] = True
-            both = np.add.reduceat(inside[flat], starts, dtype=np.int64)
+            both = _overlaps(inside, codes, first[near], size[near])
             inside[own] = False
-            near = left[open_now & (100 * both >= percent * (size[one] + size[left] - both))]
+            near = near[100 * both >= percent * (size[one] + size[near] - both)]
             root[near] = seed
+            left -= len(near)
             waiting.extend(near.tolist())
     return root
 

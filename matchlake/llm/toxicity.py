@@ -20,6 +20,9 @@ from matchlake.llm.words import mixed, pieces, split_words
 
 #: Documents to train on; a fixed share of them sets scale and thresholds.
 TRAINING_DOCUMENTS = 6_000
+#: Longer texts are scored but not learned from, so that what training gathers
+#: has a bound in bytes, too.
+LONGEST_LEARNED = 1 << 16
 BUCKETS = 1 << 18
 BEGINNINGS = (4, 5, 6)  # bytes
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
@@ -194,14 +197,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column,
     with the threshold of the document's language.
 
     The model learns from up to ``most`` labelled documents that satisfy
-    ``learn_from``, taken in the order of their hashed ids. Null and empty
-    texts are scored as a text without words. Without labels of both kinds
-    every score is 0.
+    ``learn_from``, taken in the order of their hashed ids, except texts of more
+    than LONGEST_LEARNED bytes. Null and empty texts are scored as a text
+    without words. Rows that share a doc_id are scored one by one. Without
+    labels of both kinds every score is 0. Other columns are ignored.
     """
     labels = (labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .where(learn_from).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (documents.select("doc_id", "text", "lang").join(labels, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").toArrow())
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_LEARNED
+    rows = (documents.select("doc_id", "text", "lang").where(short).join(labels, "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).toArrow())
     texts = rows.column("text").combine_chunks()
     model = train(texts, rows.column("toxic").to_numpy().astype(np.int64),
                   rows.column("lang").to_pylist()) if len(rows) else None

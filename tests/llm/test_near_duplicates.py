@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from matchlake.llm import near_duplicates as near
@@ -58,6 +59,31 @@ def test_equals_all_pairs(spark, monkeypatch, size, block):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == expected(rows, size)
 
 
+def test_sets_are_held_only_against_those_with_a_rare_shingle_in_common(monkeypatch):
+    rng = np.random.default_rng(5)
+    template = np.arange(60)
+    page = lambda: np.unique(np.concatenate([template, rng.integers(100, 10**9, 40)])).astype(np.uint64)
+    pages = [page() for _ in range(600)]
+    copies = [np.append(pages[k % 7], np.uint64(2 * 10**9 + k)) for k in range(200)]
+    compared, overlaps = [], near._overlaps
+    monkeypatch.setattr(near, "_overlaps", lambda *a: compared.append(len(a[-1])) or overlaps(*a))
+    root = near.link_sets(pages + copies, 80)
+    assert root[:600].tolist() == list(range(600))
+    assert root[600:].tolist() == [k % 7 for k in range(200)]
+    assert sum(compared) < 2 * len(root)  # all pairs would be 320,000
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_linked_sets_equal_all_pairs(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(40):
+        sets = [np.unique(rng.integers(0, 14, rng.integers(1, 14))).astype(np.uint64) for _ in range(40)]
+        plain = [set(s.tolist()) for s in sets]
+        edges = [(a, b) for a in range(40) for b in range(a) if
+                 100 * len(plain[a] & plain[b]) >= percent * len(plain[a] | plain[b])]
+        assert near.link_sets(sets, percent).tolist() == list(components(edges, range(40)).values())
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(3, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (9, "other", "c"),
