@@ -195,7 +195,11 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame,
                       error_rate: float = 0.1) -> DataFrame:
     """``documents`` without those that hold a benchmark item, see
-    ``find_benchmark_items``."""
+    ``find_benchmark_items``.
+
+    Null and empty texts stay, and so does everything if the benchmark is
+    empty. Every row is searched by itself, also repeated ones and those without
+    doc_id. Other columns are carried along, whatever their names."""
     for shared in _item_blocks(documents, benchmark, error_rate):
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text", 1 << 20):

@@ -64,7 +64,11 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``judge_quality`` keeps, unchanged. Rules
-    are learned from the labelled documents and applied where each text is."""
+    are learned from the labelled documents and applied where each text is.
+
+    Null, empty and short texts fail the base rules and go. Every row is judged
+    by its text alone, so repeated rows and rows without doc_id share the fate
+    of their text. Other columns are carried along, whatever their names."""
     labelled = documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     rules = learn_quality_rules(checkpointed(_measured(labelled)), labels)
     # A generator's output: filters on it do not compute the counts again.
