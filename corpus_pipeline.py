@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data_dir) and
 returns a DataFrame; all but the last return documents. ``data_dir`` holds the
 tables ``labels`` and ``benchmark`` that steps learn from or compare with.
+
+Texts that are null, empty or short go with the first step. Of repeated rows
+one stays; rows without doc_id are never taken for copies. Empty tables give no
+sequences.
 """
 
 from __future__ import annotations
