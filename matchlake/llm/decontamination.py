@@ -4,6 +4,9 @@ An item of n characters that occurs in a text with at most k edits shares at
 least n - 7 - 8k of its 8-character sequences with it, on neighbouring
 diagonals (the q-gram lemma). Shared sequences are counted in overlapping
 bands of diagonals; a banded alignment settles the bands with enough of them.
+
+Texts often quote only some of a long item, so long items are also searched for
+in overlapping parts, by the same bound.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ from pyspark.sql import functions as F
 from matchlake.llm.words import mixed, pieces, text_bytes
 
 Q = 8
-#: Characters of the items that are broadcast at once. More items take more
+#: Length of the parts of long items. A part starts every half of it, so a quote
+#: half as long again holds a whole part.
+PART_BYTES = 300
+#: Characters of the items and their parts that are broadcast at once. More items take more
 #: passes over the documents.
 ITEM_CHARS = 4_000_000
 #: Places in items that are counted at once; frequent phrases have many.
@@ -38,13 +44,26 @@ def _sequences(text: np.ndarray) -> np.ndarray:
     return np.ndarray(len(text) - Q + 1, "<u8", np.ascontiguousarray(text), strides=(1,))
 
 
+def _with_parts(item: np.ndarray) -> list[np.ndarray]:
+    """The item and, if it is long, its overlapping parts."""
+    last = len(item) - PART_BYTES
+    if last <= PART_BYTES // 2:
+        return [item]
+    return [item, *(item[k:k + PART_BYTES] for k in [*range(0, last, PART_BYTES // 2), last])]
+
+
 class Items:
-    """Benchmark items with an index of their character sequences."""
+    """Benchmark items with an index of their character sequences. ``texts``
+    holds the items and the parts of long ones, ``owner`` the item of each."""
 
     def __init__(self, ids: list, texts: list[str], error_rate: float):
         folded = [_FOLD[np.frombuffer(t.strip().encode(), np.uint8)] for t in texts]
         found = [(i, t) for i, t in zip(ids, folded) if len(t) >= Q]
-        self.ids, self.texts = [i for i, _ in found], [t for _, t in found]
+        self.ids = [i for i, _ in found]
+        split = [_with_parts(t) for _, t in found]
+        self.texts = [t for texts in split for t in texts]
+        self.owner = [k for k, texts in enumerate(split) for _ in texts]
+        self.part = [k > 0 for texts in split for k in range(len(texts))]
         size = np.array([len(t) for t in self.texts], np.int64)
         # No more edits than the lemma can tell from chance.
         self.edits = np.minimum((error_rate * size).astype(np.int64), (size - Q) // Q)
@@ -70,10 +89,10 @@ class Items:
             if end < len(hit):
                 at = np.searchsorted(hit, hit[end] - self.gap)
 
-    def search(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
-        """(row, item, edits, byte) of every item found in a text, with its
-        fewest edits and the byte where that occurrence begins, give or take
-        the edits."""
+    def search(self, texts: pa.Array) -> list[tuple[int, int, bool, int, int]]:
+        """(row, item, in part, edits, byte) of every item found in a text,
+        whole if possible, with its fewest edits and the byte where that
+        occurrence begins, give or take the edits."""
         text, offsets = text_bytes(texts)
         text = _FOLD[text]
         codes = _sequences(text)
@@ -85,13 +104,14 @@ class Items:
         row = np.searchsorted(offsets, hit, "right") - 1
         inside = hit + Q <= offsets[row + 1]
         hit, place, row = hit[inside], place[inside], row[inside]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        best: dict[tuple[int, int], tuple[bool, int, int]] = {}
         for own in self._stretches(hit, self.first[place + 1] - self.first[place]):
             rows, items, begin = self._bands(hit[own], place[own], row[own])
             edits, at = aligned([self.texts[i] for i in items], text, offsets[rows],
                                 offsets[rows + 1], begin, 2 * (self.edits[items] + 1))
             for k in np.flatnonzero(edits <= self.edits[items]).tolist():
-                pair, found = (int(rows[k]), int(items[k])), (int(edits[k]), int(at[k]))
+                item = int(items[k])
+                pair, found = (int(rows[k]), self.owner[item]), (self.part[item], int(edits[k]), int(at[k]))
                 best[pair] = min(best.get(pair, found), found)
         return [(r, i, *found) for (r, i), found in best.items()]
 
@@ -150,7 +170,8 @@ def aligned(items: list[np.ndarray], text: np.ndarray, low: np.ndarray, high: np
 def _item_blocks(documents: DataFrame, benchmark: DataFrame, error_rate: float) -> Iterator:
     """Broadcast indexes of all items, each of a bounded part of them."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = F.length("text") * F.when(F.length("text") > PART_BYTES, 3).otherwise(1)
+    size = items.agg(F.sum(size)).first()[0] or 0
     blocks = max(1, -(-size // ITEM_CHARS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -160,8 +181,10 @@ def _item_blocks(documents: DataFrame, benchmark: DataFrame, error_rate: float)
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
                          error_rate: float = 0.1) -> DataFrame:
-    """(doc_id, item_id, edits, start_byte) for each benchmark item that occurs
-    in a document with edits to at most ``error_rate`` of its characters.
+    """(doc_id, item_id, edits, start_byte, in_part) for each benchmark item that
+    occurs in a document with edits to at most ``error_rate`` of its characters.
+    Items of over 450 characters are also found if only a part of 300
+    characters occurs; edits and place are then those of the part.
 
     Letters A-Z and kinds of white space count as equal. Items shorter than 8
     characters identify no text and are not searched for; nulls and empty texts
@@ -178,12 +201,13 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array([f[0] for f in found], pa.int64())),
                     pa.array([shared.value.ids[f[1]] for f in found], item_type),
-                    pa.array([f[2] for f in found], pa.int32()),
-                    pa.array([f[3] for f in found], pa.int64()),
-                ], ["doc_id", "item_id", "edits", "start_byte"])
+                    pa.array([f[3] for f in found], pa.int32()),
+                    pa.array([f[4] for f in found], pa.int64()),
+                    pa.array([f[2] for f in found], pa.bool_()),
+                ], ["doc_id", "item_id", "edits", "start_byte", "in_part"])
 
         return documents.select("doc_id", "text").mapInArrow(
-            search, f"doc_id {types[0]}, item_id {types[1]}, edits int, start_byte long")
+            search, f"doc_id {types[0]}, item_id {types[1]}, edits int, start_byte long, in_part boolean")
 
     parts = [found_by(shared) for shared in _item_blocks(documents, benchmark, error_rate)]
     out = parts[0]
@@ -194,8 +218,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame,
                       error_rate: float = 0.1) -> DataFrame:
-    """``documents`` without those that hold a benchmark item, see
-    ``find_benchmark_items``.
+    """``documents`` without those that hold a benchmark item, or a part of a
+    long one, see ``find_benchmark_items``.
 
     Null and empty texts stay, and so does everything if the benchmark is
     empty. Every row is searched by itself, also repeated ones and those without

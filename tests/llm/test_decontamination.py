@@ -72,3 +72,19 @@ def test_frequent_phrases_are_counted_in_parts(monkeypatch):
     assert {f[:2] for f in whole} >= {(k, i % 5) for k in range(5) for i in (k, k - 1)}
     monkeypatch.setattr(dec, "PLACES", 50)
     assert sorted(items.search(texts)) == whole
+
+
+def test_long_items_quoted_in_part(spark):
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choices("abcdefgh  ", k=n)).replace("  ", " é")[:n].strip()
+    long, short = prose(2000), prose(400)
+    quotes = {"start": long[:460], "middle": long[777:1240], "edited": edited(rng, long[900:1400], 20),
+              "end": long[-460:], "whole": edited(rng, long, 50), "little": long[500:700], "short item": short[:330]}
+    docs = spark.createDataFrame([(k, f"{prose(50)} {q} {prose(900)}") for k, q in quotes.items()],
+                                 "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    got = dec.find_benchmark_items(docs, benchmark).collect()
+    assert {r.doc_id: (r.item_id, r.in_part) for r in got} == {
+        "start": (1, True), "middle": (1, True), "edited": (1, True), "end": (1, True), "whole": (1, False)}
+    assert len(got) == 5 and {r.edits for r in got if r.doc_id in ("start", "middle", "end")} == {0}
+    assert {r.doc_id for r in dec.drop_contaminated(docs, benchmark).collect()} == {"little", "short item"}
