@@ -37,6 +37,7 @@ from matchlake.sources import files, landing, ledger, writers
 # Files are considered whatever their age: landings can carry modification
 # times from long ago (late arrivals).
 _MAX_FILE_AGE = "36500d"
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -45,9 +46,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
-                          archive_dir: str | None = None) -> DataFrame:
+                          archive_dir: str | None = None,
+                          bytes_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of landed ``*.json`` files, those in subfolders
-    included: file_name, modified_at, size_bytes, content (one row per file)."""
+    included: file_name, modified_at, size_bytes, content (one row per file).
+    A micro-batch can be limited by files or by bytes, not by both; a limit in
+    bytes suits folders of many small files."""
     reader = (spark.readStream.format("text")
               .option("wholetext", "true")
               .option("pathGlobFilter", "*.json")
@@ -55,6 +59,8 @@ def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int
               .option("maxFileAge", _MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return files.landing_rows(reader.load(folder), folder)
@@ -62,7 +68,8 @@ def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 def ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
                   base_ledger: DataFrame, archive_dir: str | None = None,
-                  files_per_batch: int | None = None) -> None:
+                  files_per_batch: int | None = None,
+                  bytes_per_batch: int | None = None) -> None:
     """Process every landed file not yet seen, then stop (see module doc).
 
     Outputs under ``store``: ``deliveries``, ``quarantine`` and ``ledger``,
@@ -86,12 +93,18 @@ def ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
         finally:
             versions.unpersist()
 
-    query = (landing_folder_stream(spark, folder, files_per_batch, archive_dir)
-             .writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    # Spark looks up the files of a batch in one task each unless told otherwise.
+    before = spark.conf.get(_LOOKUP_TASKS)
+    spark.conf.set(_LOOKUP_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        query = (landing_folder_stream(spark, folder, files_per_batch, archive_dir, bytes_per_batch)
+                 .writeStream.foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(_LOOKUP_TASKS, before)
 
 
 def stored(spark: SparkSession, store: str, part: str) -> DataFrame | None:

@@ -82,3 +82,24 @@ def test_stream_takes_files_in_subfolders_and_may_find_none(spark, tmp_path):
     refused = {r.file_name: r.reason for r in stream.stored(spark, store, "quarantine").collect()}
     assert refused == {"old/12.json": "bad_name", "13.json": "bad_json"}
     assert stream.stored_deliveries(spark, store).collect() == []
+
+
+def test_stream_batches_are_limited_by_bytes_not_by_files(spark, tmp_path):
+    """Made-up landings: forty small files are one batch, two large ones are two."""
+    from matchlake.jobs.ingest import empty_ledger
+    from matchlake.streaming import ingest_stream as stream
+
+    landing, store, checkpoint = tmp_path / "landing", f"{tmp_path}/store", tmp_path / "checkpoint"
+    landing.mkdir()
+    run = lambda: stream.ingest_stream(spark, str(landing), store, str(checkpoint), empty_ledger(spark),
+                                       bytes_per_batch=1000)
+    batches = lambda: len([n for n in os.listdir(checkpoint / "commits") if n.isdigit()])
+    for k in range(40):
+        (landing / f"{k}.json").write_text("{}")
+    run()
+    assert batches() == 1
+    for k in (50, 51):
+        (landing / f"{k}.json").write_text("{" + " " * 700 + "}")
+    run()
+    assert batches() == 3
+    assert stream.stored(spark, store, "quarantine").count() == 42
