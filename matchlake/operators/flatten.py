@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import credited_to_bowler, join_names, over_label
 from matchlake.operators.fill import fill_in_order
 from matchlake.schemas import BASIC_LAYOUT, FULL_LAYOUT, REPORTED_LAYOUT
+from matchlake.session import held_by_all
 
 _INFO_FIELDS = {
     "season": "doc.info.season",
@@ -134,7 +135,7 @@ def deliveries_full(docs: DataFrame, filled: DataFrame | None = None) -> DataFra
     """
     filled = (filled if filled is not None else filled_headers(docs)).select(
         "file_name", F.struct("match_number", "city").alias("fill"))
-    return _full_layout(docs.join(filled, "file_name"))
+    return _full_layout(docs.join(held_by_all(filled), "file_name"))
 
 
 def deliveries_as_landed(docs: DataFrame) -> DataFrame:

@@ -165,3 +165,31 @@ def test_export_round_trip_of_odd_values(spark):
     expected = sorted((fid, seq + 1, *["" if v is None else v for v in vals])
                       for fid, seq, *vals in rows)
     assert [tuple(r) for r in back] == expected
+
+
+def test_documents_are_not_moved_to_join_short_rows(spark, capsys):
+    """Made-up matches, one of which landed three times, twice at once."""
+    from datetime import datetime
+
+    from matchlake.operators import flatten
+    from matchlake.sources import landing
+
+    text = ('{"info": {"city": "%s"}, "innings": [{"team": "A", "overs": [{"over": 0, "deliveries": ['
+            '{"batter": "b", "bowler": "c", "non_striker": "d", "runs": {"batter": 1, "total": 1}}]}]}]}')
+    landed = spark.createDataFrame(
+        [(f"{k}.json", datetime(2024, 1, day), 9, text % city)
+         for k, day, city in [(1, 1, "X"), (2, 1, "Y"), (2, 2, "Q"), (2, 2, "Z"), (3, 1, "V")]],
+        "file_name string, modified_at timestamp, size_bytes long, content string")
+    filled = spark.createDataFrame([(f"{k}.json", k, f"city {k}") for k in (1, 2, 3)],
+                                   "file_name string, match_number int, city string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        docs = landing.usable_documents(landed)
+        rows = flatten.deliveries_full(docs, filled)
+        rows.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {r.file_id: r.city for r in rows.collect()} == {k: f"city {k}" for k in (1, 2, 3)}
+        assert {r.file_id: r.doc.info.city for r in docs.collect()} == {1: "X", 2: "Z", 3: "V"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
