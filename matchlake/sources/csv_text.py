@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.schemas import BASIC_LAYOUT, FULL_LAYOUT, REPORTED_LAYOUT, SEASON_WIDTH, TEXT_WIDTH
+from matchlake.session import held_by_all
 
 # One field, starting at the line start or right after a comma: a quoted run
 # (doubled quotes inside; an unterminated one runs to the line end) or a run
@@ -86,14 +87,18 @@ def _too_long(fields: Column) -> Column:
     return F.array_contains(widths, True)
 
 
+def _reason() -> Column:
+    """The reload's verdict on a line's ``fields`` under its file's ``layout``:
+    NULL when accepted, else 'layout', 'width' or 'too_long' (the first that
+    applies)."""
+    return (F.when(F.coalesce(F.col("layout"), F.lit("other")) != "full", F.lit("layout"))
+            .when(F.size("fields") != len(FULL_LAYOUT), F.lit("width"))
+            .when(_too_long(F.col("fields")), F.lit("too_long")))
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with the reload's verdict: reason NULL when accepted, else
-    'layout', 'width' or 'too_long' (the first that applies)."""
-    p = parsed_lines(lines)
-    reason = (F.when(F.coalesce(F.col("layout"), F.lit("other")) != "full", F.lit("layout"))
-              .when(F.size("fields") != len(FULL_LAYOUT), F.lit("width"))
-              .when(_too_long(F.col("fields")), F.lit("too_long")))
-    return p.withColumn("reason", reason)
+    """Data lines with the reload's verdict as ``reason``."""
+    return parsed_lines(lines).withColumn("reason", _reason())
 
 
 def load_combined_data(lines: DataFrame) -> DataFrame:
@@ -138,32 +143,32 @@ def combined_by_name(lines: DataFrame) -> DataFrame:
 
 def csv_file_census(lines: DataFrame) -> DataFrame:
     """Per CSV file: layout, data lines, accepted and rejected counts and
-    distinct seasons among its well-formed lines."""
-    c = classified_lines(lines)
-    season_pos = F.array_position(F.col("header"), F.lit("season"))
-    well_formed = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
-    season = F.when(well_formed & (season_pos > 0),
-                    F.element_at(F.col("fields"), season_pos.cast("int")))
+    distinct seasons among its well-formed lines.
+
+    The lines stay where they are read: each file's layout, width and season
+    position come to them, and only counts are shuffled."""
+    headers = (lines.where(F.col("line_no") == 1)
+               .select("file_name", split_fields("line").alias("header"))
+               .select("file_name", _layout_name(F.col("header")).alias("layout"),
+                       F.size("header").alias("width"),
+                       F.array_position("header", F.lit("season")).cast("int").alias("season_at")))
+    c = (lines.where(F.col("line_no") > 1)
+         .select("file_name", split_fields("line").alias("fields"))
+         .join(held_by_all(headers), "file_name", "left")
+         .select("file_name", _reason().alias("reason"),
+                 F.when((F.size("fields") == F.col("width")) & (F.col("season_at") > 0),
+                        F.get("fields", F.col("season_at") - 1)).alias("season")))
     per_file = c.groupBy("file_name").agg(
-        F.first("layout", ignorenulls=True).alias("layout"),
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason") == "width").alias("rejected_width"),
         F.count_if(F.col("reason") == "too_long").alias("rejected_long"),
-        F.count_distinct(season).alias("seasons"),
-        F.max(season_pos).alias("_season_pos"))
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", split_fields("line").alias("header"))
-               .select("file_name", _layout_name(F.col("header")).alias("h_layout"),
-                       F.array_position(F.col("header"), F.lit("season")).alias("h_season")))
+        F.count_distinct("season").alias("seasons"))
     files = lines.select("file_name").distinct()
     j = files.join(headers, "file_name", "left").join(per_file, "file_name", "left")
     return j.select(
         "file_name",
-        F.coalesce("h_layout", F.lit("other")).alias("layout"),
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-        F.coalesce("rejected_width", F.lit(0)).cast("long").alias("rejected_width"),
-        F.coalesce("rejected_long", F.lit(0)).cast("long").alias("rejected_long"),
-        F.when(F.coalesce(F.col("h_season"), F.lit(0)) > 0,
-               F.coalesce("seasons", F.lit(0))).cast("long").alias("seasons"))
+        F.coalesce("layout", F.lit("other")).alias("layout"),
+        *[F.coalesce(n, F.lit(0)).cast("long").alias(n)
+          for n in ("data_lines", "accepted", "rejected_width", "rejected_long")],
+        F.when(F.col("season_at") > 0, F.coalesce("seasons", F.lit(0))).cast("long").alias("seasons"))

@@ -7,6 +7,7 @@ whose header line is missing.
 """
 
 import csv
+import re
 
 import pandas as pd
 import pytest
@@ -145,3 +146,11 @@ def test_very_long_quoted_fields(spark):
     assert [r.reason for r in csv_text.combined_data_rejects(lines).collect()] == ["too_long"]
     text = spark.createDataFrame([(f"{header}\n{line}\n",)], "text string")
     assert text.select(csv_text.split_records("text")).first()[0] == [header, line]
+
+
+def test_census_shuffles_counts_not_lines(spark, capsys):
+    lines = spark.createDataFrame([("1.csv", 1, ",".join(FULL_LAYOUT)), ("1.csv", 2, "1,2")],
+                                  "file_name string, line_no int, line string")
+    csv_text.csv_file_census(lines).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\n", capsys.readouterr().out)
+    assert moved and not any("fields#" in columns or "line#" in columns for columns in moved)
