@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.plans.combined import unique_rows
-from matchlake.session import checkpointed
+from matchlake.session import checkpointed, held_by_all
 
 PLAYER_COLUMNS = ["batter", "bowler", "non_striker", "player_out"]
 NO_NAMES = ["", "-"]
@@ -36,11 +36,12 @@ def respelled_names(rows: DataFrame) -> DataFrame:
 
 def repaired_deliveries(rows: DataFrame) -> DataFrame:
     """``rows`` with every player's usual spelling; identical rows appear once.
-    Only the spellings to replace are joined, which are few."""
-    other = checkpointed(respelled_names(rows))
+    Only the spellings to replace are joined, which are few. Rows are compared
+    after they are dealt out, so that no task holds all rows that it reads."""
+    other = held_by_all(checkpointed(respelled_names(rows)))
     fixed = rows
     for column in PLAYER_COLUMNS:
         names = other.select(F.col("name").alias(column), F.col("usual").alias("_usual"))
         fixed = (fixed.join(names, column, "left")
                  .withColumn(column, F.coalesce("_usual", column)).drop("_usual"))
-    return fixed.select(*rows.columns).distinct()
+    return fixed.select(*rows.columns).repartition(*rows.columns).distinct()

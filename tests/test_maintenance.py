@@ -78,6 +78,15 @@ def test_every_player_gets_the_usual_spelling(spark):
     assert {tuple(r) for r in store_repair.repaired_deliveries(stored(spark, got)).collect()} == expected
 
 
+def test_repeated_rows_are_compared_after_the_shuffle_only(spark):
+    """Rows hardly repeat, so a task would otherwise hold all rows that it reads."""
+    rows = stored(spark, [delivery(batter="A"), delivery(batter="A"), delivery(batter="B")])
+    for once in (combined.unique_rows(rows, "batter"), store_repair.repaired_deliveries(rows)):
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]
+        assert once.count() == 2
+
+
 def test_finished_files_enter_their_ledgers_once(spark):
     header = "file name,process time\n"
     files = [(1, header + '12,2024-01-01 00:00:01\r\n\r\n"a, b.json",\n12\n007.json,x'), (2, ""),
