@@ -17,7 +17,7 @@ from matchlake.operators import flatten
 from matchlake.plans import (audit, combined, forecast, par_scores, ratings, results,
                              scorecards, standings, store_repair)
 from matchlake.schemas import FULL_LAYOUT
-from matchlake.session import fresh_dir
+from matchlake.session import few_lookup_tasks, fresh_dir, held_by_all
 from matchlake.sources import csv_text, landing, ledger, ledger_files, tables, writers
 
 
@@ -201,7 +201,9 @@ def read_match_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Read exported per-match CSV files back: one row per data record with
     file_id, line_no (2 for the first data record) and the 28 fields as text.
     Records, not physical lines: a quoted field may hold a line break."""
-    files = (spark.read.text(path, wholetext=True)
+    with few_lookup_tasks(spark):
+        texts = spark.read.text(path, wholetext=True)
+    files = (texts
              .select(F.regexp_extract(F.col("_metadata.file_path"), r"file_id=(-?[0-9]+)", 1)
                      .cast("long").alias("file_id"),
                      F.posexplode(csv_text.split_records("value")).alias("pos", "line")))

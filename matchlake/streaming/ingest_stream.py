@@ -32,12 +32,12 @@ from matchlake.jobs.ingest import process_time
 from matchlake.operators import flatten
 from matchlake.plans import results, scorecards
 from matchlake.schemas import LANDING
+from matchlake.session import few_lookup_tasks
 from matchlake.sources import files, landing, ledger, writers
 
 # Files are considered whatever their age: landings can carry modification
 # times from long ago (late arrivals).
 _MAX_FILE_AGE = "36500d"
-_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -93,18 +93,13 @@ def ingest_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
         finally:
             versions.unpersist()
 
-    # Spark looks up the files of a batch in one task each unless told otherwise.
-    before = spark.conf.get(_LOOKUP_TASKS)
-    spark.conf.set(_LOOKUP_TASKS, 4 * spark.sparkContext.defaultParallelism)
-    try:
+    with few_lookup_tasks(spark):
         query = (landing_folder_stream(spark, folder, files_per_batch, archive_dir, bytes_per_batch)
                  .writeStream.foreachBatch(handle)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
-    finally:
-        spark.conf.set(_LOOKUP_TASKS, before)
 
 
 def stored(spark: SparkSession, store: str, part: str) -> DataFrame | None:

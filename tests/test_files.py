@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake import queries
 from matchlake.sources import files, landing, tables
 
 
@@ -103,3 +104,16 @@ def test_stream_batches_are_limited_by_bytes_not_by_files(spark, tmp_path):
     run()
     assert batches() == 3
     assert stream.stored(spark, store, "quarantine").count() == 42
+
+
+def test_many_exported_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    for k in range(80):
+        (tmp_path / f"file_id={k}").mkdir()
+        (tmp_path / f"file_id={k}" / "part.csv").write_text("a\n" + ",".join("x" * 28) + "\n")
+    spark.sparkContext.setJobGroup("lookup", "exported files")
+    read = queries.read_match_csvs(spark, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(tracker.getStageInfo(s).numTasks < 80 for s in stages)
+    assert read.count() == 80
