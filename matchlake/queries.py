@@ -456,9 +456,9 @@ def season_report_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger first, then all."""
     from matchlake.jobs.season_report import keep_season_report
     docs = _docs(spark, data_dir)
-    others = ledger.unprocessed(docs.select("file_name"), tables.ledger(spark, data_dir))
+    known = held_by_all(ledger.processed_names(tables.ledger(spark, data_dir)))
     root = fresh_dir(spark, "season_report")
-    for seen in (docs.join(others, "file_name", "left_anti"), docs):
+    for seen in (docs.join(known, "file_name", "left_semi"), docs):
         report = keep_season_report(spark, flatten.deliveries_as_landed(seen), _table_name(root), root)
     return report
 

@@ -172,6 +172,13 @@ def test_report_keeps_ids_and_switches_as_a_whole(spark):
     assert seen(spark.table(table)) == after
 
 
+def test_report_rests_on_rows_that_reads_can_divide(spark):
+    rows = stored(spark, [delivery(season="2020"), delivery(season="2021")]).withColumn("file_id", F.lit(1))
+    report = combined.season_summary_of_deliveries(rows)
+    assert report.count() == 2
+    assert "Scan ExistingRDD" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_standings_of_every_month(spark, data_root):
     """Landings of the stored table plus made-up later ones: a corrected
     winner, a broken text and an empty file."""
