@@ -167,6 +167,23 @@ def test_export_round_trip_of_odd_values(spark):
     assert [tuple(r) for r in back] == expected
 
 
+def test_new_exports_are_single_files_and_later_ones_replace_them(spark, tmp_path):
+    """Made-up deliveries; the second export repeats one match and adds another."""
+    from matchlake.sources import writers
+
+    def export(rows):
+        df = spark.createDataFrame(rows, "file_id long, delivery_seq int, batter string, runs int")
+        writers.export_csv_per_key(df, str(tmp_path / "csv"), "file_id", "delivery_seq")
+        return {f.parent.name: f.read_text() for f in (tmp_path / "csv").glob("file_id=*/*.csv")}
+
+    assert export([(1, 2, "b", None), (1, 1, 'a "x", é', 4), (2, 1, None, 0)]) == {
+        "file_id=1": 'batter,runs\n"a ""x"", é",4\nb,\n', "file_id=2": "batter,runs\n,0\n"}
+    assert all(len(list(f.iterdir())) == 1 for f in (tmp_path / "csv").glob("file_id=*"))
+    assert export([(2, 1, "c", 6), (3, 1, "d", 1), (None, 1, "e", 2)]) == {
+        "file_id=1": 'batter,runs\n"a ""x"", é",4\nb,\n', "file_id=2": "batter,runs\nc,6\n",
+        "file_id=3": "batter,runs\nd,1\n", "file_id=__HIVE_DEFAULT_PARTITION__": "batter,runs\ne,2\n"}
+
+
 def test_documents_are_not_moved_to_join_short_rows(spark, capsys):
     """Made-up matches, one of which landed three times, twice at once."""
     from datetime import datetime
